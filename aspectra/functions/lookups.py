@@ -46,12 +46,13 @@ def small_array(table: DataFrame, value: Column, max_entries: int = DEFAULT_MAX_
                 what: str = "lookup", order_by: str | None = None) -> Column:
     """An ``array<value>`` column holding every row of a size-checked table."""
     checked_count(table, max_entries, what)
-    agg = F.collect_list(F.struct(F.col(order_by).alias("__k"), value.alias("__v"))) if order_by \
-        else F.collect_list(value)
-    col = table.agg(agg.alias("a")).scalar()
     if order_by:
-        col = F.transform(F.array_sort(col), lambda s: s["__v"])
-    return col
+        # Sorted inside the subquery: lambdas may not wrap a scalar subquery.
+        agg = F.transform(F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("__k"), value.alias("__v")))),
+                          lambda s: s["__v"])
+    else:
+        agg = F.collect_list(value)
+    return table.agg(agg.alias("a")).scalar()
 
 
 def lookup_array(df: DataFrame, array_col: str, out_col: str, table: DataFrame, key: str,
