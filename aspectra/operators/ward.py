@@ -214,7 +214,8 @@ def ward_merges(points: DataFrame, key: str, local_max: int = LOCAL_MAX,
 
     ``points`` has columns ``grp`` (string; one constant for a whole table),
     ``id`` (long, unique within the group) and ``v`` (``array<double>``, all of
-    one length).  ``key`` names the run: its state lives under the checkpoint
+    one length), and optionally ``n``, a weight that marks each row as a
+    cluster of ``n`` points with mean ``v``.  ``key`` names the run: its state lives under the checkpoint
     folder and a stopped run with the same key resumes from its last
     completed round.  Returns ``(grp, left_id, right_id, size, height)``.
     """
@@ -226,7 +227,13 @@ def ward_merges(points: DataFrame, key: str, local_max: int = LOCAL_MAX,
 
     progress = _read_or_none(spark, f"{base}/progress")
     if progress is None:
-        clusters, dup_merges = collapse_duplicates(points)
+        if "n" in points.columns:
+            # Already weighted clusters (for example micro-clusters): no duplicates to fold.
+            clusters = points.select("grp", F.col("id").alias("cid"), F.col("n").cast("long").alias("n"),
+                                     F.col("v").alias("c"))
+            dup_merges = points.sparkSession.createDataFrame([], MERGE_SCHEMA)
+        else:
+            clusters, dup_merges = collapse_duplicates(points)
         clusters.write.mode("overwrite").parquet(f"{base}/state/round=0")
         dup_merges.write.mode("overwrite").parquet(f"{base}/merges/round=0")
         spark.createDataFrame([(0,)], "round int").write.mode("append").parquet(f"{base}/progress")
