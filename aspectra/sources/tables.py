@@ -6,6 +6,8 @@ declared schemas of :mod:`aspectra.sources.schemas`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,10 +62,21 @@ def read_json_lines(spark: SparkSession, uri: str, schema: T.StructType | None =
 
 
 def ensure_database(spark: SparkSession, database: str, drop_first: bool = False) -> None:
-    """Create a database if it is missing; dropping it first is opt-in."""
+    """Create a database if it is missing; dropping it first is opt-in.
+
+    A persistent metastore keeps the database and its managed tables between
+    sessions.  An in-memory catalog forgets them while their files stay in the
+    warehouse, and a managed table cannot be created over existing files; so a
+    database the catalog does not know yet gets a fresh folder of its own
+    under the warehouse.
+    """
     if drop_first:
         spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if spark.catalog.databaseExists(database):
+        return
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    location = f"{warehouse}/{database}.db/{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
