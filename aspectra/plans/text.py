@@ -13,6 +13,7 @@ from aspectra.operators import phrases as ph
 from aspectra.operators import tokens as tk
 from aspectra.operators.embedding import DEFAULT_DIM, hash_embed
 from aspectra.operators.sentiment import score_text
+from aspectra.plans.reviews import NON_WS_RE2
 from aspectra.sources.tables import read_table
 
 
@@ -89,3 +90,67 @@ def embed_sentences(spark: SparkSession, tables_dir: str, dim: int = DEFAULT_DIM
     """Hashed trigram vectors of every sentence's lemma string."""
     lemmas = tk.lemma_string(_sentences(spark, tables_dir), "sentence", read_table(spark, tables_dir, "lexicon"))
     return hash_embed(lemmas, "vec_id", "lemma", dim)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above; tables are views named after them.
+# ---------------------------------------------------------------------------
+
+
+TOKEN_RE2 = r"[\pL\pM\p{Nd}]+(?:['’][\pL\pM\p{Nd}]+)*|" + NON_WS_RE2
+
+SENTENCE_TOKENS_SQL = f"""
+WITH t AS (SELECT vec_id, regexp_extract_all(sentence, '{TOKEN_RE2.replace("'", "''")}') AS toks
+           FROM sentence_vectors)
+SELECT vec_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS token_pos, unnest(toks) AS token FROM t
+"""
+
+LEXICON_WORDS_SQL = """
+SELECT word, min(tag) AS tag, arg_min(lemma, tag) AS lemma FROM lexicon GROUP BY word
+"""
+
+TAGGED_TOKENS_SQL = f"""
+WITH tok AS ({SENTENCE_TOKENS_SQL}), lex AS ({LEXICON_WORDS_SQL})
+SELECT tok.vec_id, tok.token_pos, tok.token,
+       coalesce(lex.tag, CASE WHEN regexp_full_match(tok.token, '\\p{{Nd}}+') THEN 'CD' ELSE 'NN' END) AS tag
+FROM tok LEFT JOIN lex ON lex.word = lower(tok.token)
+"""
+
+SENTENCE_LEMMAS_SQL = f"""
+WITH tok AS ({SENTENCE_TOKENS_SQL}), lex AS ({LEXICON_WORDS_SQL}),
+lem AS (SELECT tok.vec_id, string_agg(coalesce(lex.lemma, lower(tok.token)), ' ' ORDER BY tok.token_pos) AS lemma
+        FROM tok LEFT JOIN lex ON lex.word = lower(tok.token) GROUP BY tok.vec_id)
+SELECT s.vec_id, coalesce(lem.lemma, '') AS lemma FROM sentence_vectors s LEFT JOIN lem USING (vec_id)
+"""
+
+SENTENCE_NOUNS_SQL = f"""
+SELECT vec_id, token_pos, token AS noun FROM ({TAGGED_TOKENS_SQL}) WHERE tag IN ('NN', 'NNS')
+"""
+
+SENTENCE_BIGRAMS_SQL = f"""
+WITH w AS (SELECT vec_id, regexp_extract_all(sentence, '{NON_WS_RE2}+') AS ws FROM sentence_vectors),
+b AS (SELECT vec_id, [ws[i] || ' ' || ws[i + 1] FOR i IN range(1, len(ws))] AS bg FROM w)
+SELECT vec_id, CAST(generate_subscripts(bg, 1) - 1 AS INTEGER) AS bigram_pos, unnest(bg) AS bigram FROM b
+"""
+
+SENTENCE_SENTIMENT_SQL = f"""
+WITH tok AS (SELECT vec_id, token_pos, lower(token) AS t FROM ({SENTENCE_TOKENS_SQL})),
+marked AS (
+  SELECT tok.vec_id, p.score,
+         coalesce(lag(n.negates) OVER (PARTITION BY tok.vec_id ORDER BY tok.token_pos), false) AS after_neg
+  FROM tok LEFT JOIN (SELECT word, score FROM polarity WHERE score IS NOT NULL) p ON p.word = tok.t
+           LEFT JOIN (SELECT word, negates FROM polarity WHERE negates) n ON n.word = tok.t),
+agg AS (SELECT vec_id, avg(CASE WHEN after_neg THEN -score ELSE score END) AS score,
+               CAST(count(score) AS INTEGER) AS n_hits
+        FROM marked GROUP BY vec_id)
+SELECT s.vec_id, agg.score, coalesce(agg.n_hits, 0) AS n_hits FROM sentence_vectors s LEFT JOIN agg USING (vec_id)
+"""
+
+TEXT_SQL = {
+    "sentence_tokens": SENTENCE_TOKENS_SQL,
+    "tagged_tokens": TAGGED_TOKENS_SQL,
+    "sentence_lemmas": SENTENCE_LEMMAS_SQL,
+    "sentence_nouns": SENTENCE_NOUNS_SQL,
+    "sentence_bigrams": SENTENCE_BIGRAMS_SQL,
+    "sentence_sentiment": SENTENCE_SENTIMENT_SQL,
+}

@@ -17,6 +17,7 @@ from aspectra.operators import similarity as sim
 from aspectra.operators import tokens as tk
 from aspectra.plans.aspects import restaurant_points, split_aspects_frame
 from aspectra.sources.tables import read_table
+from aspectra.plans.text import SENTENCE_BIGRAMS_SQL, SENTENCE_TOKENS_SQL
 
 
 def _probes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,3 +154,62 @@ def approx_radius_search(spark: SparkSession, tables_dir: str, num_hash_tables:
                         V.distance(F.col("datasetA.vector"), F.col("datasetB.pvec")).alias("distance"))
     return out.where(F.col("distance") < F.col("radius")).select("probe", "vec_id", "review_id", "sentence",
                                                                  "distance")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above; tables are views named after them.
+# ---------------------------------------------------------------------------
+
+PROBES_SQL = """
+SELECT t.probe, t.radius, t.stage, t.threshold, CAST(v.vector AS DOUBLE[]) AS pvec
+FROM topics t JOIN term_vectors v ON v.term = t.probe
+"""
+
+PROBE_DISTANCES_SQL = f"""
+WITH p AS ({PROBES_SQL})
+SELECT s.vec_id, p.probe,
+       sqrt(list_sum(list_transform(list_zip(CAST(s.vector AS DOUBLE[]), p.pvec), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))
+         AS distance,
+       list_sum(list_transform(list_zip(CAST(s.vector AS DOUBLE[]), p.pvec), lambda z: z[1] * z[2])) AS dot
+FROM sentence_vectors s, p
+WHERE s.vector IS NOT NULL AND len(s.vector) = len(p.pvec) AND list_bool_or(list_transform(s.vector, lambda x: x <> 0))
+"""
+
+WITHIN_RADIUS_SQL = f"""
+WITH d AS ({PROBE_DISTANCES_SQL}), p AS ({PROBES_SQL})
+SELECT d.probe, d.vec_id, s.review_id, s.sentence, d.distance
+FROM d JOIN p USING (probe) JOIN sentence_vectors s USING (vec_id)
+WHERE p.radius IS NOT NULL AND d.distance < p.radius
+"""
+
+MATCHING_TERMS_SQL = f"""
+WITH p AS ({PROBES_SQL})
+SELECT v.term, p.probe,
+       list_sum(list_transform(list_zip(CAST(v.vector AS DOUBLE[]), p.pvec), lambda z: z[1] * z[2])) AS score,
+       p.threshold
+FROM term_vectors v, p
+WHERE len(v.vector) = len(p.pvec)
+"""
+
+
+def _best_term_sql(terms_sql: str, out_name: str) -> str:
+    return f"""
+WITH terms AS ({terms_sql}), m AS (SELECT * FROM ({MATCHING_TERMS_SQL}) WHERE score > threshold),
+hits AS (SELECT DISTINCT terms.vec_id, m.probe, m.term, m.score FROM terms JOIN m ON m.term = terms.term),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY vec_id, probe ORDER BY score DESC, term) AS rn FROM hits)
+SELECT vec_id, probe, term AS {out_name}, score AS best_score FROM ranked WHERE rn = 1
+"""
+
+
+TOKEN_PROBE_MATCHES_SQL = _best_term_sql(
+    f"SELECT vec_id, lower(token) AS term FROM ({SENTENCE_TOKENS_SQL})", "best_token")
+
+BIGRAM_PROBE_MATCHES_SQL = _best_term_sql(
+    f"SELECT vec_id, lower(bigram) AS term FROM ({SENTENCE_BIGRAMS_SQL})", "best_bigram")
+
+TOPICS_SQL = {
+    "probe_distances": PROBE_DISTANCES_SQL,
+    "sentences_within_radius": WITHIN_RADIUS_SQL,
+    "token_probe_matches": TOKEN_PROBE_MATCHES_SQL,
+    "bigram_probe_matches": BIGRAM_PROBE_MATCHES_SQL,
+}
