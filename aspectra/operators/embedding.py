@@ -9,13 +9,17 @@ gives a null vector.
 This measures spelling, not meaning.  It exists so the pipeline runs where no
 model vectors are available; a real encoder's output column can replace it.
 
-Plan: the input is hash-partitioned once by its id; trigram counts per
-(id, bucket) and the regrouping per id then reuse that partitioning, so the
-whole encoder costs one shuffle of the input rows and no Python.
+Plan: one narrow pass, no shuffle.  Trigrams and their MD5 buckets are
+computed in-row by built-in expressions (JVM); each row's signed buckets
+(``+(bucket+1)`` or ``-(bucket+1)``) then go in Arrow batches to a small
+NumPy scatter-add that builds and normalizes the dense vector, the one step
+Spark's expressions cannot do in linear time.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +40,28 @@ def trigrams_of_text(text_col: str):
     return F.flatten(F.transform(ws, grams))
 
 
+def _signed_bucket(t, dim: int):
+    h = h32(t)
+    return F.when(h < F.lit(TWO_32 // 2), (h % dim) + 1).otherwise(-((h % dim) + 1)).cast("int")
+
+
+def _densify(dim: int):
+    @F.pandas_udf("array<float>")
+    def densify(signed: pd.Series) -> pd.Series:
+        out = []
+        for arr in signed:
+            a = np.asarray(arr, dtype=np.int64) if arr is not None else np.zeros(0, dtype=np.int64)
+            v = np.zeros(dim, dtype=np.float64)
+            np.add.at(v, np.abs(a) - 1, np.sign(a))
+            n = np.sqrt(np.dot(v, v))
+            out.append((v / n).astype(np.float32) if n > 0 else None)
+        return pd.Series(out)
+
+    return densify
+
+
 def hash_embed(df: DataFrame, id_col: str, text_col: str, dim: int = DEFAULT_DIM,
                out_col: str = "embedding") -> DataFrame:
     """``(id_col, out_col)``: one unit vector (or null) per input row."""
-    base = df.select(id_col, text_col).repartition(id_col)
-    grams = base.select(id_col, F.explode(trigrams_of_text(text_col)).alias("g"))
-    h = h32("g")
-    signed = grams.select(id_col, (h % dim).cast("int").alias("bucket"),
-                          F.when(h < F.lit(TWO_32 // 2), 1).otherwise(-1).alias("sign"))
-    sums = (signed.groupBy(id_col, "bucket").agg(F.sum("sign").alias("v"))
-            .where(F.col("v") != 0))
-    sparse = sums.groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket", "v"))).alias("m"),
-        F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))
-    dense = sparse.select(id_col, F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda j: (F.coalesce(F.col("m")[j], F.lit(0)) / F.col("norm")).cast("float")).alias(out_col))
-    return base.select(id_col).join(dense, id_col, "left")
+    signed = F.transform(trigrams_of_text(text_col), lambda t: _signed_bucket(t, dim))
+    return df.select(id_col, _densify(dim)(signed).alias(out_col))

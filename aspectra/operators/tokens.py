@@ -39,29 +39,30 @@ STOP_WORDS = ("a an the and or but of for on at to in from with it we i us our t
 NOUN_TAGS = ("NN", "NNS")
 
 
-def lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column]:
-    """Maps word -> tag and word -> lemma, using each word's smallest tag."""
+def lexicon_map(lexicon: DataFrame) -> Column:
+    """Map word -> struct(tag, lemma), using each word's smallest tag."""
     per_word = lexicon.groupBy("word").agg(
         F.min("tag").alias("tag"), F.min_by("lemma", "tag").alias("lemma"))
-    return (small_map(per_word, "word", "tag", LEXICON_MAX_WORDS, "lexicon"),
-            small_map(per_word, "word", "lemma", LEXICON_MAX_WORDS, "lexicon"))
+    return small_map(per_word, "word", F.struct("tag", "lemma"), LEXICON_MAX_WORDS, "lexicon")
 
 
 def annotate(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Add ``tokens``, ``tags`` and ``lemmas`` arrays for the text column.
 
     A token missing from the lexicon is tagged CD when it is all digits and NN
-    otherwise, and keeps its lower-cased form as lemma.
+    otherwise, and keeps its lower-cased form as lemma.  One map lookup per
+    token gives both tag and lemma.
     """
-    tag_map, lemma_map = lexicon_maps(lexicon)
-    out = (df.withColumn("tokens", tokens(text_col))
-           .withColumn("__tag_map", tag_map).withColumn("__lemma_map", lemma_map))
-    out = out.withColumn("tags", F.transform("tokens", lambda t: F.coalesce(
-        F.try_element_at(F.col("__tag_map"), F.lower(t)),
-        F.when(t.rlike(r"^\p{Nd}+$"), F.lit("CD")).otherwise(F.lit("NN")))))
-    out = out.withColumn("lemmas", F.transform("tokens", lambda t: F.coalesce(
-        F.try_element_at(F.col("__lemma_map"), F.lower(t)), F.lower(t))))
-    return out.drop("__tag_map", "__lemma_map")
+    lex = lexicon_map(lexicon)
+    entries = F.transform(tokens(text_col), lambda t: F.struct(
+        t.alias("token"), F.try_element_at(F.col("__lex"), F.lower(t)).alias("e")))
+    out = df.withColumn("__lex", lex).withColumn("__ann", F.transform(entries, lambda x: F.struct(
+        x["token"].alias("token"),
+        F.coalesce(x["e"]["tag"], F.when(x["token"].rlike(r"^\p{Nd}+$"), F.lit("CD")).otherwise(F.lit("NN")))
+        .alias("tag"),
+        F.coalesce(x["e"]["lemma"], F.lower(x["token"])).alias("lemma"))))
+    return (out.withColumn("tokens", F.col("__ann.token")).withColumn("tags", F.col("__ann.tag"))
+            .withColumn("lemmas", F.col("__ann.lemma")).drop("__ann", "__lex"))
 
 
 def lemma_string(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "lemma") -> DataFrame:

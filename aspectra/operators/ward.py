@@ -29,7 +29,9 @@ holds a third of all points goes through step 2 like any large table.
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -40,8 +42,10 @@ from pyspark.sql.utils import AnalysisException
 from aspectra.functions import vectors as V
 from aspectra.session import checkpoint_root
 
-LOCAL_MAX = 4096
-BLOCK_SIZE = 2048
+log = logging.getLogger(__name__)
+
+LOCAL_MAX = 8192
+BLOCK_SIZE = 4096
 
 MERGE_SCHEMA = "grp string, left_id long, right_id long, size long, height double"
 NN_SCHEMA = "grp string, cid long, cost double, nb long"
@@ -63,49 +67,105 @@ def ward_local(ids: np.ndarray, ns: np.ndarray, cents: np.ndarray) -> list[tuple
     """Complete Ward tree of at most a few thousand weighted clusters.
 
     ``ids`` are cluster names; returns ``(left_id, right_id, size, height)``
-    rows with ``left_id < right_id``.
+    rows with ``left_id < right_id``, in merge order.  The cost matrix is kept
+    and, after each round of reciprocal merges, only the rows of merged
+    clusters and of clusters whose nearest neighbour was merged are
+    recomputed: by reducibility no other cluster can gain a nearer neighbour.
     """
     order = np.argsort(ids, kind="stable")
     ids = np.asarray(ids, dtype=np.int64)[order]
-    ns = np.asarray(ns, dtype=np.float64)[order]
-    cents = np.asarray(cents, dtype=np.float64)[order]
+    ns = np.asarray(ns, dtype=np.float64)[order].copy()
+    cents = np.asarray(cents, dtype=np.float64)[order].copy()
+    m = len(ids)
     merges: list[tuple[int, int, int, float]] = []
-    while len(ids) > 1:
-        m = len(ids)
-        w = _cost_matrix(cents, ns, cents, ns)
-        w = 0.5 * (w + w.T)
-        np.fill_diagonal(w, np.inf)
-        nn = np.argmin(w, axis=1)
-        idx = np.arange(m)
-        recip = (nn[nn] == idx) & (idx < nn)
-        left, right = idx[recip], nn[recip]
+    if m < 2:
+        return merges
+    w = _cost_matrix(cents, ns, cents, ns)
+    w = 0.5 * (w + w.T)
+    np.fill_diagonal(w, np.inf)
+    nn = np.argmin(w, axis=1)
+    alive = np.ones(m, dtype=bool)
+    idx = np.arange(m)
+    remaining = m
+    while remaining > 1:
+        act = idx[alive]
+        partner = nn[act]
+        recip = (nn[partner] == act) & (act < partner)
+        left, right = act[recip], partner[recip]
         n_l, n_r = ns[left], ns[right]
         diff = cents[left] - cents[right]
         cost = n_l * n_r / (n_l + n_r) * np.einsum("ij,ij->i", diff, diff)
-        merged = (n_l[:, None] * cents[left] + n_r[:, None] * cents[right]) / (n_l + n_r)[:, None]
-        for a, b, s, c in zip(ids[left], ids[right], n_l + n_r, cost):
-            merges.append((int(a), int(b), int(round(s)), float(math.sqrt(2.0 * c))))
-        cents[left] = merged
+        for a, b, sz, c in zip(ids[left], ids[right], n_l + n_r, cost):
+            merges.append((int(a), int(b), int(round(sz)), float(math.sqrt(2.0 * c))))
+        cents[left] = (n_l[:, None] * cents[left] + n_r[:, None] * cents[right]) / (n_l + n_r)[:, None]
         ns[left] = n_l + n_r
-        keep = np.ones(m, dtype=bool)
-        keep[right] = False
-        ids, ns, cents = ids[keep], ns[keep], cents[keep]
+        alive[right] = False
+        remaining -= len(right)
+        w[right, :] = np.inf
+        w[:, right] = np.inf
+        if remaining <= 1:
+            break
+        rows = _cost_matrix(cents[left], ns[left], cents, ns)
+        rows[:, ~alive] = np.inf
+        block = rows[:, left]
+        rows[:, left] = 0.5 * (block + block.T)
+        rows[np.arange(len(left)), left] = np.inf
+        w[left, :] = rows
+        w[:, left] = rows.T
+        touched = np.zeros(m, dtype=bool)
+        touched[left] = True
+        touched[right] = True
+        redo = alive & (touched | touched[nn])
+        if redo.any():
+            nn[redo] = np.argmin(w[redo], axis=1)
     return merges
 
 
+def cut_local(ids: np.ndarray, merges: list, k: int) -> dict[int, int]:
+    """Root name of every cluster after undoing the ``k - 1`` highest merges."""
+    parent = {int(i): int(i) for i in ids}
+
+    def find(v):
+        while parent[v] != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    ranked = sorted(merges, key=lambda r: (r[3], r[0], r[1]), reverse=True)
+    for a, b, _, _ in ranked[max(k - 1, 0):]:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {int(i): find(int(i)) for i in ids}
+
+
 def _stack(col: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in col]) if len(col) else np.zeros((0, 0))
 
 
-def _local_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows = ward_local(pdf["cid"].to_numpy(), pdf["n"].to_numpy(), _stack(pdf["c"]))
-    grp = pdf["grp"].iloc[0]
-    return pd.DataFrame({
-        "grp": [grp] * len(rows),
-        "left_id": [r[0] for r in rows], "right_id": [r[1] for r in rows],
-        "size": [r[2] for r in rows], "height": [r[3] for r in rows],
-    }, columns=["grp", "left_id", "right_id", "size", "height"]).astype(
-        {"left_id": "int64", "right_id": "int64", "size": "int64", "height": "float64"})
+LOCAL_SCHEMA = "kind string, grp string, left_id long, right_id long, size long, height double"
+
+
+def _local_group_fn(k: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids = pdf["cid"].to_numpy(np.int64)
+        rows = ward_local(ids, pdf["n"].to_numpy(), _stack(pdf["c"]))
+        grp = pdf["grp"].iloc[0]
+        pre_max = float(pdf["pre_max"].max())
+        pre_count = int(pdf["pre_count"].max())
+        heights = sorted((r[3] for r in rows), reverse=True)
+        # The cut is local when the k - 1 highest merges all happen here, or
+        # when no merge happened before this task at all.
+        ok = (len(rows) >= k - 1 and (k <= 1 or heights[k - 2] > pre_max)) or pre_count == 0
+        out = [("merge", grp, a, b, sz, h) for a, b, sz, h in rows]
+        if ok:
+            roots = cut_local(ids, rows, k)
+            out += [("label", grp, int(c), roots[int(c)], 0, 0.0) for c in ids]
+        else:
+            out.append(("fallback", grp, 0, 0, 0, 0.0))
+        return pd.DataFrame(out, columns=["kind", "grp", "left_id", "right_id", "size", "height"]).astype(
+            {"left_id": "int64", "right_id": "int64", "size": "int64", "height": "float64"})
+    return run
 
 
 def _best(w: np.ndarray, col_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,8 +249,9 @@ def _distributed_round(state: DataFrame, sizes: DataFrame, round_no: int,
         .withColumn("pa", F.least("block", "other")).withColumn("pb", F.greatest("block", "other")) \
         .select("grp", "cid", "n", "c", "block", "pa", "pb")
     cand = paired.groupBy("grp", "pa", "pb").applyInPandas(_nn_block_pair, NN_SCHEMA)
+    # Materialized once: both the merge rows and the next cluster table derive from it.
     nn = cand.groupBy("grp", "cid").agg(F.min(F.struct("cost", "nb")).alias("best")) \
-        .select("grp", "cid", F.col("best.nb").alias("nb"))
+        .select("grp", "cid", F.col("best.nb").alias("nb")).checkpoint(eager=True)
     a, b = nn.alias("a"), nn.alias("b")
     pairs = a.join(b, (F.col("a.grp") == F.col("b.grp")) & (F.col("a.nb") == F.col("b.cid"))
                    & (F.col("b.nb") == F.col("a.cid")) & (F.col("a.cid") < F.col("b.cid"))) \
@@ -208,22 +269,12 @@ def _distributed_round(state: DataFrame, sizes: DataFrame, round_no: int,
     return new_state, merges
 
 
-def ward_merges(points: DataFrame, key: str, local_max: int = LOCAL_MAX,
-                block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Complete Ward tree of every group of ``points``.
-
-    ``points`` has columns ``grp`` (string; one constant for a whole table),
-    ``id`` (long, unique within the group) and ``v`` (``array<double>``, all of
-    one length), and optionally ``n``, a weight that marks each row as a
-    cluster of ``n`` points with mean ``v``.  ``key`` names the run: its state lives under the checkpoint
-    folder and a stopped run with the same key resumes from its last
-    completed round.  Returns ``(grp, left_id, right_id, size, height)``.
-    """
+def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size: int) -> str:
+    """Run (or resume) a clustering; returns the run folder holding ``merges``, ``local`` and ``tree``."""
     spark = points.sparkSession
-    base = f"{checkpoint_root(spark)}/aspectra/ward/{key}"
-    done = _read_or_none(spark, f"{base}/tree")
-    if done is not None:
-        return done
+    base = f"{checkpoint_root(spark)}/aspectra/ward/{key}-k{k}"
+    if _read_or_none(spark, f"{base}/tree") is not None:
+        return base
 
     progress = _read_or_none(spark, f"{base}/progress")
     if progress is None:
@@ -231,7 +282,7 @@ def ward_merges(points: DataFrame, key: str, local_max: int = LOCAL_MAX,
             # Already weighted clusters (for example micro-clusters): no duplicates to fold.
             clusters = points.select("grp", F.col("id").alias("cid"), F.col("n").cast("long").alias("n"),
                                      F.col("v").alias("c"))
-            dup_merges = points.sparkSession.createDataFrame([], MERGE_SCHEMA)
+            dup_merges = spark.createDataFrame([], MERGE_SCHEMA)
         else:
             clusters, dup_merges = collapse_duplicates(points)
         clusters.write.mode("overwrite").parquet(f"{base}/state/round=0")
@@ -246,18 +297,43 @@ def ward_merges(points: DataFrame, key: str, local_max: int = LOCAL_MAX,
         sizes = state.groupBy("grp").agg(F.count(F.lit(1)).alias("g_n")).where(F.col("g_n") > local_max)
         if sizes.limit(1).count() == 0:
             break
+        t0 = time.time()
         new_state, merges = _distributed_round(state, sizes, round_no + 1, block_size)
         merges.write.mode("overwrite").parquet(f"{base}/merges/round={round_no + 1}")
         new_state.write.mode("overwrite").parquet(f"{base}/state/round={round_no + 1}")
         round_no += 1
         spark.createDataFrame([(round_no,)], "round int").write.mode("append").parquet(f"{base}/progress")
+        log.info("ward round %d done in %.1fs", round_no, time.time() - t0)
 
     state = spark.read.parquet(f"{base}/state/round={round_no}")
-    local = state.groupBy("grp").applyInPandas(_local_group, MERGE_SCHEMA)
-    local.write.mode("overwrite").parquet(f"{base}/merges/round=local")
-    tree = spark.read.parquet(f"{base}/merges").select("grp", "left_id", "right_id", "size", "height")
+    pre = spark.read.parquet(f"{base}/merges")
+    pre_stats = pre.groupBy("grp").agg(F.max("height").alias("pre_max"), F.count(F.lit(1)).alias("pre_count"))
+    state = state.join(pre_stats, "grp", "left").fillna({"pre_max": 0.0, "pre_count": 0})
+    local = state.groupBy("grp").applyInPandas(_local_group_fn(k), LOCAL_SCHEMA)
+    local.write.mode("overwrite").parquet(f"{base}/local")
+    local = spark.read.parquet(f"{base}/local")
+    tree = pre.select(*MERGE_COLUMNS).unionByName(local.where(F.col("kind") == "merge").select(*MERGE_COLUMNS))
     tree.write.mode("overwrite").parquet(f"{base}/tree")
-    return spark.read.parquet(f"{base}/tree")
+    return base
+
+
+MERGE_COLUMNS = ["grp", "left_id", "right_id", "size", "height"]
+
+
+def ward_merges(points: DataFrame, key: str, local_max: int = LOCAL_MAX,
+                block_size: int = BLOCK_SIZE, k: int = 2) -> DataFrame:
+    """Complete Ward tree of every group of ``points``.
+
+    ``points`` has columns ``grp`` (string; one constant for a whole table),
+    ``id`` (long, unique within the group) and ``v`` (``array<double>``, all of
+    one length), and optionally ``n``, a weight that marks each row as a
+    cluster of ``n`` points with mean ``v``.  ``key`` names the run: its
+    state lives under the checkpoint folder and a stopped run with the same
+    key resumes from its last completed round.  Returns
+    ``(grp, left_id, right_id, size, height)``.
+    """
+    base = _run_rounds(points, key, k, local_max, block_size)
+    return points.sparkSession.read.parquet(f"{base}/tree").select(*MERGE_COLUMNS)
 
 
 def resolve_roots(nodes: DataFrame, parents: DataFrame) -> DataFrame:
@@ -295,15 +371,39 @@ def cut_tree(nodes: DataFrame, tree: DataFrame, k: int) -> DataFrame:
         .select("grp", "left_id", "right_id")
     kept = tree.join(undone, ["grp", "left_id", "right_id"], "left_anti") if k > 1 else tree
     parents = kept.select("grp", F.col("right_id").alias("child"), F.col("left_id").alias("parent"))
-    roots = resolve_roots(nodes, parents)
-    numbering = Window.partitionBy("grp").orderBy("root")
-    names = roots.select("grp", "root").distinct().withColumn(
-        "cluster", (F.row_number().over(numbering) - 1).cast("int"))
-    return roots.join(names, ["grp", "root"]).select("grp", "id", "cluster")
+    return _number(resolve_roots(nodes, parents))
 
 
 def ward_labels(points: DataFrame, k: int, key: str, local_max: int = LOCAL_MAX,
                 block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(grp, id, cluster)`` for a Ward cut of every group into ``k`` clusters."""
-    tree = ward_merges(points, key, local_max, block_size)
-    return cut_tree(points.select("grp", "id"), tree, k)
+    """``(grp, id, cluster)`` for a Ward cut of every group into ``k`` clusters.
+
+    The finishing task of each group already knows the cut of its clusters;
+    points only need to be traced to those clusters through the merges made
+    before it (copies of one vector and distributed rounds), a chain no longer
+    than the number of rounds.  A group whose highest merges are not all in
+    its finishing task is cut from the full tree instead.
+    """
+    spark = points.sparkSession
+    base = _run_rounds(points, key, k, local_max, block_size)
+    local = spark.read.parquet(f"{base}/local")
+    fallback = local.where(F.col("kind") == "fallback").select("grp")
+    labels = local.where(F.col("kind") == "label").select(
+        "grp", F.col("left_id").alias("cid"), F.col("right_id").alias("root"))
+    nodes = points.select("grp", "id")
+    pre = spark.read.parquet(f"{base}/merges")
+    parents = pre.select("grp", F.col("right_id").alias("child"), F.col("left_id").alias("parent"))
+    main = nodes.join(fallback, "grp", "left_anti")
+    traced = resolve_roots(main, parents).withColumnRenamed("root", "cid")
+    roots = traced.join(labels, ["grp", "cid"]).select("grp", "id", "root")
+    if fallback.limit(1).count() > 0:
+        tree = spark.read.parquet(f"{base}/tree")
+        extra = cut_tree(nodes.join(fallback, "grp", "left_semi"), tree.join(fallback, "grp", "left_semi"), k)
+        return _number(roots).unionByName(extra)
+    return _number(roots)
+
+
+def _number(roots: DataFrame) -> DataFrame:
+    names = roots.select("grp", "root").distinct().withColumn(
+        "cluster", (F.row_number().over(Window.partitionBy("grp").orderBy("root")) - 1).cast("int"))
+    return roots.join(names, ["grp", "root"]).select("grp", "id", "cluster")
