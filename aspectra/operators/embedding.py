@@ -45,23 +45,29 @@ def _signed_bucket(t, dim: int):
     return F.when(h < F.lit(TWO_32 // 2), (h % dim) + 1).otherwise(-((h % dim) + 1)).cast("int")
 
 
-def _densify(dim: int):
-    @F.pandas_udf("array<float>")
-    def densify(signed: pd.Series) -> pd.Series:
-        out = []
-        for arr in signed:
-            a = np.asarray(arr, dtype=np.int64) if arr is not None else np.zeros(0, dtype=np.int64)
-            v = np.zeros(dim, dtype=np.float64)
-            np.add.at(v, np.abs(a) - 1, np.sign(a))
-            n = np.sqrt(np.dot(v, v))
-            out.append((v / n).astype(np.float32) if n > 0 else None)
-        return pd.Series(out)
-
-    return densify
+def _densify(id_col: str, dim: int):
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for arr in pdf["signed"]:
+                a = np.asarray(arr, dtype=np.int64) if arr is not None else np.zeros(0, dtype=np.int64)
+                v = np.zeros(dim, dtype=np.float64)
+                np.add.at(v, np.abs(a) - 1, np.sign(a))
+                n = np.sqrt(np.dot(v, v))
+                out.append((v / n).astype(np.float32) if n > 0 else None)
+            yield pd.DataFrame({id_col: pdf[id_col], "embedding": out})
+    return run
 
 
 def hash_embed(df: DataFrame, id_col: str, text_col: str, dim: int = DEFAULT_DIM,
                out_col: str = "embedding") -> DataFrame:
-    """``(id_col, out_col)``: one unit vector (or null) per input row."""
+    """``(id_col, out_col)``: one unit vector (or null) per input row.
+
+    The scatter-add runs in ``mapInPandas``, a plan node of its own, so the
+    JVM side (trigrams, hashing, lookups) stays in the child projection.
+    """
     signed = F.transform(trigrams_of_text(text_col), lambda t: _signed_bucket(t, dim))
-    return df.select(id_col, _densify(dim)(signed).alias(out_col))
+    id_type = df.schema[id_col].dataType.simpleString()
+    out = df.select(id_col, signed.alias("signed")).mapInPandas(
+        _densify(id_col, dim), f"{id_col} {id_type}, embedding array<float>")
+    return out.withColumnRenamed("embedding", out_col) if out_col != "embedding" else out

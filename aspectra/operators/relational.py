@@ -178,3 +178,20 @@ def duplicate_texts(latest: DataFrame) -> DataFrame:
                  F.count_distinct("business_id").alias("n_businesses"),
                  F.min("review_id").alias("first_review_id"))
             .where(F.col("n_reviews") >= 2))
+
+
+def rows_in_cluster(df: DataFrame, labels: DataFrame, keys: list[str], cluster, cluster_col: str = "cluster") -> DataFrame:
+    """Rows of ``df`` whose label (joined on ``keys``, never on row position) is ``cluster``."""
+    return df.join(labels.where(F.col(cluster_col) == F.lit(cluster)).select(*keys), keys, "left_semi")
+
+
+def describe_flag(df: DataFrame, flag_col: str) -> DataFrame:
+    """count, distinct values, commonest value (ties to false) and its frequency of a boolean column."""
+    f = F.col(flag_col)
+    agg = df.agg(F.count(F.lit(1)).alias("count"), F.count(F.when(f, 1)).alias("__t"),
+                 F.count(F.when(~f, 1)).alias("__f"))
+    return agg.select(
+        F.col("count").cast("long").alias("count"),
+        ((F.col("__t") > 0).cast("long") + (F.col("__f") > 0).cast("long")).alias("unique"),
+        F.when(F.col("count") == 0, F.lit(None).cast("boolean")).otherwise(F.col("__t") > F.col("__f")).alias("top"),
+        F.greatest("__t", "__f").cast("long").alias("freq"))

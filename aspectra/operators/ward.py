@@ -13,12 +13,13 @@ The job therefore runs in rounds:
 1. Identical vectors of a group are collapsed first into one weighted point;
    their merges (height 0, in id order) are written out directly.
 2. While a group holds more than ``local_max`` clusters, a distributed round
-   hashes its clusters into blocks, pairs the blocks, finds each cluster's
-   nearest neighbour with a NumPy kernel per block pair (bounded by
-   ``2 * block_size`` rows), keeps the best candidate per cluster, merges all
-   reciprocal pairs and persists the new cluster table and the round's
-   merges under the checkpoint folder.  A stopped job resumes from the last
-   completed round.
+   hashes its clusters into blocks, sends every cluster that needs a nearest
+   neighbour to each block, finds it with a NumPy kernel per block and query
+   chunk (bounded by ``2 * block_size`` rows), keeps the best candidate per
+   cluster, merges all reciprocal pairs and persists the new cluster table
+   and the round's merges under the checkpoint folder.  Only merged clusters
+   and clusters whose neighbour was merged are queried again.  A stopped job
+   resumes from the last completed round.
 3. Once a group fits in ``local_max`` clusters it is finished inside one task
    by the same reciprocal-pair rounds on a full cost matrix.
 
@@ -168,41 +169,41 @@ def _local_group_fn(k: int):
     return run
 
 
-def _best(w: np.ndarray, col_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row: smallest cost and its column id; columns are sorted by id, so ties go to the smaller id."""
-    j = np.argmin(w, axis=1)
-    return w[np.arange(w.shape[0]), j], col_ids[j]
+def _exact_cost(ca: np.ndarray, na: np.ndarray, cb: np.ndarray, nb: np.ndarray) -> np.ndarray:
+    """Ward cost of row-aligned pairs from differences: the same bits whichever side comes first."""
+    diff = ca - cb
+    return na * nb / (na + nb) * np.einsum("ij,ij->i", diff, diff)
 
 
-def _nn_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("cid", kind="stable")
-    pa, pb = int(pdf["pa"].iloc[0]), int(pdf["pb"].iloc[0])
+def _nn_query_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Nearest neighbour, within one block, of every query cluster sent to that block.
+
+    Candidates within a hair of each row's GEMM minimum are re-scored with
+    :func:`_exact_cost`, so a pair's cost does not depend on which cluster
+    asked; ties go to the smaller id.
+    """
     grp = pdf["grp"].iloc[0]
-    a = pdf[pdf["block"] == pa]
-    ids_a, n_a, c_a = a["cid"].to_numpy(np.int64), a["n"].to_numpy(np.float64), _stack(a["c"])
-    out_ids, out_cost, out_nb = [], [], []
-    if pa == pb:
-        if len(a) < 2:
-            return pd.DataFrame({"grp": [], "cid": [], "cost": [], "nb": []}).astype(
-                {"cid": "int64", "cost": "float64", "nb": "int64"})
-        w = _cost_matrix(c_a, n_a, c_a, n_a)
-        w = 0.5 * (w + w.T)
-        np.fill_diagonal(w, np.inf)
-        cost, nb = _best(w, ids_a)
-        out_ids, out_cost, out_nb = [ids_a], [cost], [nb]
-    else:
-        b = pdf[pdf["block"] == pb]
-        if len(a) == 0 or len(b) == 0:
-            return pd.DataFrame({"grp": [], "cid": [], "cost": [], "nb": []}).astype(
-                {"cid": "int64", "cost": "float64", "nb": "int64"})
-        ids_b, n_b, c_b = b["cid"].to_numpy(np.int64), b["n"].to_numpy(np.float64), _stack(b["c"])
-        w = _cost_matrix(c_a, n_a, c_b, n_b)
-        cost_a, nb_a = _best(w, ids_b)
-        cost_b, nb_b = _best(w.T, ids_a)
-        out_ids, out_cost, out_nb = [ids_a, ids_b], [cost_a, cost_b], [nb_a, nb_b]
-    ids = np.concatenate(out_ids)
-    return pd.DataFrame({"grp": [grp] * len(ids), "cid": ids,
-                         "cost": np.concatenate(out_cost), "nb": np.concatenate(out_nb)})
+    q = pdf[pdf["role"] == 1]
+    a = pdf[pdf["role"] == 0].sort_values("cid", kind="stable")
+    empty = pd.DataFrame({"grp": [], "cid": [], "cost": [], "nb": []}).astype(
+        {"cid": "int64", "cost": "float64", "nb": "int64"})
+    if len(q) == 0 or len(a) == 0:
+        return empty
+    q_ids, q_n, q_c = q["cid"].to_numpy(np.int64), q["n"].to_numpy(np.float64), _stack(q["c"])
+    a_ids, a_n, a_c = a["cid"].to_numpy(np.int64), a["n"].to_numpy(np.float64), _stack(a["c"])
+    w = _cost_matrix(q_c, q_n, a_c, a_n)
+    w[q_ids[:, None] == a_ids[None, :]] = np.inf
+    row_min = w.min(axis=1)
+    if not np.isfinite(row_min).any():
+        return empty
+    rows, cols = np.nonzero(w <= (row_min * (1 + 1e-9) + 1e-12)[:, None])
+    exact = _exact_cost(q_c[rows], q_n[rows], a_c[cols], a_n[cols])
+    order = np.lexsort((a_ids[cols], exact, rows))
+    rows, cols, exact = rows[order], cols[order], exact[order]
+    first = np.ones(len(rows), dtype=bool)
+    first[1:] = rows[1:] != rows[:-1]
+    rows, cols, exact = rows[first], cols[first], exact[first]
+    return pd.DataFrame({"grp": [grp] * len(rows), "cid": q_ids[rows], "cost": exact, "nb": a_ids[cols]})
 
 
 # --------------------------------------------------------------------------
@@ -241,32 +242,58 @@ def collapse_duplicates(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _distributed_round(state: DataFrame, sizes: DataFrame, round_no: int,
                        block_size: int) -> tuple[DataFrame, DataFrame]:
-    """One reciprocal-nearest-neighbour round over the large groups."""
-    live = state.join(sizes, "grp")
-    live = live.withColumn("nblocks", F.ceil(F.col("g_n") / F.lit(block_size)).cast("int"))
-    live = live.withColumn("block", F.pmod(F.xxhash64("cid", F.lit(round_no)), F.col("nblocks")).cast("int"))
-    paired = live.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("nblocks") - 1))) \
-        .withColumn("pa", F.least("block", "other")).withColumn("pb", F.greatest("block", "other")) \
-        .select("grp", "cid", "n", "c", "block", "pa", "pb")
-    cand = paired.groupBy("grp", "pa", "pb").applyInPandas(_nn_block_pair, NN_SCHEMA)
-    # Materialized once: both the merge rows and the next cluster table derive from it.
-    nn = cand.groupBy("grp", "cid").agg(F.min(F.struct("cost", "nb")).alias("best")) \
-        .select("grp", "cid", F.col("best.nb").alias("nb")).checkpoint(eager=True)
+    """One reciprocal-nearest-neighbour round over the large groups.
+
+    ``state`` rows carry their nearest neighbour ``nb`` and its ``cost`` while
+    still valid.  Only rows without one (new clusters, and clusters whose
+    neighbour was merged) are queried: each is sent to every block of its
+    group, in query chunks of ``block_size``, and compared with that block's
+    clusters by :func:`_nn_query_block`.  By reducibility a merge never brings
+    a cluster nearer to anyone than its current neighbour, so the other rows
+    keep theirs.
+    """
+    live = state.join(sizes, "grp").withColumn(
+        "nblocks", F.ceil(F.col("g_n") / F.lit(block_size)).cast("int"))
+    q_sizes = live.where(F.col("nb").isNull()).groupBy("grp").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("nq"))
+    live = live.join(q_sizes, "grp", "left").fillna({"nq": 0})
+    q_rows = (live.where(F.col("nb").isNull())
+              .withColumn("qc", F.pmod(F.xxhash64("cid", F.lit(-round_no)), F.col("nq")).cast("int"))
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("nblocks") - 1)))
+              .select("grp", "qc", "block", "cid", "n", "c", F.lit(1).alias("role")))
+    a_rows = (live.where(F.col("nq") > 0)
+              .withColumn("block", F.pmod(F.xxhash64("cid", F.lit(round_no)), F.col("nblocks")).cast("int"))
+              .withColumn("qc", F.explode(F.sequence(F.lit(0), F.col("nq") - 1)))
+              .select("grp", "qc", "block", "cid", "n", "c", F.lit(0).alias("role")))
+    cand = q_rows.unionByName(a_rows).groupBy("grp", "qc", "block").applyInPandas(_nn_query_block, NN_SCHEMA)
+    fresh = cand.groupBy("grp", "cid").agg(F.min(F.struct("cost", "nb")).alias("best")) \
+        .select("grp", "cid", F.col("best.cost").alias("f_cost"), F.col("best.nb").alias("f_nb"))
+    # Materialized once: the merges, the next cluster table and the next queries derive from it.
+    nn = (live.select("grp", "cid", "n", "c", "nb", "cost").join(fresh, ["grp", "cid"], "left")
+          .select("grp", "cid", "n", "c", F.coalesce("f_nb", "nb").alias("nb"),
+                  F.coalesce("f_cost", "cost").alias("cost"))).checkpoint(eager=True)
     a, b = nn.alias("a"), nn.alias("b")
     pairs = a.join(b, (F.col("a.grp") == F.col("b.grp")) & (F.col("a.nb") == F.col("b.cid"))
                    & (F.col("b.nb") == F.col("a.cid")) & (F.col("a.cid") < F.col("b.cid"))) \
-        .select(F.col("a.grp").alias("grp"), F.col("a.cid").alias("l"), F.col("b.cid").alias("r"))
-    sl = state.select("grp", F.col("cid").alias("l"), F.col("n").alias("nl"), F.col("c").alias("cl"))
-    sr = state.select("grp", F.col("cid").alias("r"), F.col("n").alias("nr"), F.col("c").alias("cr"))
-    joined = pairs.join(sl, ["grp", "l"]).join(sr, ["grp", "r"])
+        .select(F.col("a.grp").alias("grp"), F.col("a.cid").alias("l"), F.col("b.cid").alias("r"),
+                F.col("a.n").alias("nl"), F.col("a.c").alias("cl"), F.col("b.n").alias("nr"),
+                F.col("b.c").alias("cr"))
     cost = (F.col("nl") * F.col("nr")).cast("double") / (F.col("nl") + F.col("nr")) * V.sq_distance("cl", "cr")
-    merges = joined.select("grp", F.col("l").alias("left_id"), F.col("r").alias("right_id"),
-                           (F.col("nl") + F.col("nr")).alias("size"), F.sqrt(cost * 2.0).alias("height"))
-    merged = joined.select("grp", F.col("l").alias("cid"), (F.col("nl") + F.col("nr")).alias("n"),
-                           V.weighted_mean(F.col("cl"), F.col("nl"), F.col("cr"), F.col("nr")).alias("c"))
+    merges = pairs.select("grp", F.col("l").alias("left_id"), F.col("r").alias("right_id"),
+                          (F.col("nl") + F.col("nr")).alias("size"), F.sqrt(cost * 2.0).alias("height"))
+    merged = pairs.select("grp", F.col("l").alias("cid"), (F.col("nl") + F.col("nr")).alias("n"),
+                          V.weighted_mean(F.col("cl"), F.col("nl"), F.col("cr"), F.col("nr")).alias("c"),
+                          F.lit(None).cast("long").alias("nb"), F.lit(None).cast("double").alias("cost"))
     gone = pairs.select("grp", F.col("l").alias("cid")).union(pairs.select("grp", F.col("r").alias("cid")))
-    new_state = state.join(gone, ["grp", "cid"], "left_anti").unionByName(merged)
-    return new_state, merges
+    stale = gone.select("grp", F.col("cid").alias("nb"), F.lit(True).alias("stale"))
+    kept = (nn.join(gone, ["grp", "cid"], "left_anti").join(stale, ["grp", "nb"], "left")
+            .select("grp", "cid", "n", "c",
+                    F.when(F.col("stale").isNull(), F.col("nb")).alias("nb"),
+                    F.when(F.col("stale").isNull(), F.col("cost")).alias("cost")))
+    new_state = kept.unionByName(merged)
+    # Groups already small enough keep their rows unchanged.
+    others = state.join(sizes.select("grp"), "grp", "left_anti").select(*new_state.columns)
+    return new_state.unionByName(others), merges
 
 
 def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size: int) -> str:
@@ -285,6 +312,7 @@ def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size:
             dup_merges = spark.createDataFrame([], MERGE_SCHEMA)
         else:
             clusters, dup_merges = collapse_duplicates(points)
+        clusters = clusters.withColumn("nb", F.lit(None).cast("long")).withColumn("cost", F.lit(None).cast("double"))
         clusters.write.mode("overwrite").parquet(f"{base}/state/round=0")
         dup_merges.write.mode("overwrite").parquet(f"{base}/merges/round=0")
         spark.createDataFrame([(0,)], "round int").write.mode("append").parquet(f"{base}/progress")
@@ -300,12 +328,14 @@ def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size:
         t0 = time.time()
         new_state, merges = _distributed_round(state, sizes, round_no + 1, block_size)
         merges.write.mode("overwrite").parquet(f"{base}/merges/round={round_no + 1}")
+        if spark.read.parquet(f"{base}/merges/round={round_no + 1}").limit(1).count() == 0:
+            raise RuntimeError("a clustering round merged nothing; pair costs are not consistent")
         new_state.write.mode("overwrite").parquet(f"{base}/state/round={round_no + 1}")
         round_no += 1
         spark.createDataFrame([(round_no,)], "round int").write.mode("append").parquet(f"{base}/progress")
         log.info("ward round %d done in %.1fs", round_no, time.time() - t0)
 
-    state = spark.read.parquet(f"{base}/state/round={round_no}")
+    state = spark.read.parquet(f"{base}/state/round={round_no}").select("grp", "cid", "n", "c")
     pre = spark.read.parquet(f"{base}/merges")
     pre_stats = pre.groupBy("grp").agg(F.max("height").alias("pre_max"), F.count(F.lit(1)).alias("pre_count"))
     state = state.join(pre_stats, "grp", "left").fillna({"pre_max": 0.0, "pre_count": 0})

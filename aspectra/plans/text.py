@@ -154,3 +154,68 @@ TEXT_SQL = {
     "sentence_bigrams": SENTENCE_BIGRAMS_SQL,
     "sentence_sentiment": SENTENCE_SENTIMENT_SQL,
 }
+
+
+def _chunk_sql(grammar: str) -> str:
+    units = "".join(f"(?:{ch}\\d+\\x{{E001}}[^\\x{{E002}}]*\\x{{E002}})" if ch in "NJCD" else ch for ch in grammar)
+    return f"""
+WITH tagged AS ({TAGGED_TOKENS_SQL}),
+u AS (SELECT vec_id, string_agg(
+        CASE WHEN tag IN ('NN', 'NNS', 'NNP', 'NNPS') THEN 'N' WHEN tag = 'JJ' THEN 'J' WHEN tag = 'CC' THEN 'C'
+             WHEN tag = 'DT' THEN 'D' ELSE 'x' END
+        || CAST(token_pos AS VARCHAR) || chr(57345) || regexp_replace(token, '[\\x{{E001}}\\x{{E002}}]', chr(65533), 'g')
+        || chr(57346), '' ORDER BY token_pos) AS units
+      FROM tagged GROUP BY vec_id),
+m AS (SELECT vec_id, unnest(regexp_extract_all(units, '{units}')) AS m FROM u)
+SELECT vec_id, CAST(regexp_extract(m, '^[A-Za-z](\\d+)', 1) AS INTEGER) AS start,
+       CAST(len(regexp_extract_all(m, chr(57346))) AS INTEGER) AS n_tokens,
+       array_to_string(regexp_extract_all(m, '\\x{{E001}}([^\\x{{E002}}]*)\\x{{E002}}', 1), ' ') AS phrase
+FROM m
+"""
+
+
+LOOSE_PHRASES_SQL = _chunk_sql(ph.LOOSE_GRAMMAR)
+NOUN_RUNS_SQL = _chunk_sql(ph.NOUN_RUN_GRAMMAR)
+DISH_PHRASES_SQL = _chunk_sql(ph.DISH_GRAMMAR)
+
+_UPOS_CASE = "CASE " + " ".join(f"WHEN tag = '{fine}' THEN '{coarse}'" for fine, coarse in tk.UPOS.items()) \
+    + " WHEN starts_with(tag, 'VB') THEN 'VERB' ELSE 'X' END"
+_STOP_LIST = ", ".join(f"'{w}'" for w in tk.STOP_WORDS)
+
+TOKEN_FEATURES_SQL = f"""
+WITH tagged AS ({TAGGED_TOKENS_SQL}), lex AS ({LEXICON_WORDS_SQL}),
+s AS (SELECT *, regexp_replace(regexp_replace(regexp_replace(token, '\\p{{Lu}}', 'X', 'g'),
+                  '[\\p{{Ll}}\\p{{Lt}}\\p{{Lm}}\\p{{Lo}}]', 'x', 'g'), '\\p{{Nd}}', 'd', 'g') AS raw_shape
+      FROM tagged)
+SELECT s.vec_id, s.token_pos, s.token, coalesce(lex.lemma, lower(s.token)) AS lemma, s.tag,
+       CASE WHEN starts_with(s.tag, 'VB') AND s.tag NOT IN ({", ".join(f"'{t}'" for t in tk.UPOS)}) THEN 'VERB'
+            ELSE {_UPOS_CASE.replace("tag", "s.tag")} END AS upos,
+       regexp_replace(regexp_replace(regexp_replace(raw_shape, 'X{{5,}}', 'XXXX', 'g'), 'x{{5,}}', 'xxxx', 'g'),
+                      'd{{5,}}', 'dddd', 'g') AS shape,
+       regexp_full_match(s.token, '\\pL+') AS is_alpha,
+       lower(s.token) IN ({_STOP_LIST}) AS is_stop
+FROM s LEFT JOIN lex ON lex.word = lower(s.token)
+"""
+
+EMBED_SENTENCES_SQL = f"""
+WITH lem AS ({SENTENCE_LEMMAS_SQL}),
+w AS (SELECT vec_id, unnest(regexp_extract_all(lemma, '{NON_WS_RE2}+')) AS word FROM lem),
+g AS (SELECT vec_id, unnest([substr(x, i, 3) FOR i IN range(1, length(x) - 1)]) AS gram
+      FROM (SELECT vec_id, '<' || lower(word) || '>' AS x FROM w)),
+hsh AS (SELECT vec_id, ('0x' || substr(md5(gram), 1, 8))::BIGINT AS h FROM g),
+b AS (SELECT vec_id, h % 512 AS bucket, sum(CASE WHEN h < 2147483648 THEN 1 ELSE -1 END) AS v
+      FROM hsh GROUP BY vec_id, bucket),
+d AS (SELECT vec_id, map_from_entries(list((bucket, v))) AS m, sqrt(sum(v * v)) AS norm FROM b GROUP BY vec_id)
+SELECT s.vec_id,
+       CASE WHEN d.norm > 0 THEN CAST([coalesce(d.m[j], 0) / d.norm FOR j IN range(0, 512)] AS FLOAT[]) END
+         AS embedding
+FROM sentence_vectors s LEFT JOIN d USING (vec_id)
+"""
+
+TEXT_SQL.update({
+    "loose_phrases": LOOSE_PHRASES_SQL,
+    "noun_runs": NOUN_RUNS_SQL,
+    "dish_phrases": DISH_PHRASES_SQL,
+    "token_features": TOKEN_FEATURES_SQL,
+    "embed_sentences": EMBED_SENTENCES_SQL,
+})
