@@ -142,31 +142,32 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
 
 
 def quality_report(reviews: DataFrame, venues: DataFrame) -> DataFrame:
-    """Counts of seven data-quality problems in a reviews table, one row per check."""
+    """Counts of seven data-quality problems in a reviews table, one row per check.
+
+    Row-level checks are one pass; repeats and edited versions come from a
+    single ``groupBy`` over all columns (duplicates combine map-side), whose
+    small result is then counted per review_id.  Each count is a one-row
+    scalar, so no row is expanded or cross-joined.
+    """
     known = venues.select("business_id").distinct().withColumn("__known", F.lit(True))
-    joined = reviews.join(known, "business_id", "left")
-    row = F.struct(*[F.col(c) for c in REVIEW_COLUMNS])
-    agg = joined.agg(
+    row_checks = reviews.join(known, "business_id", "left").agg(
         F.count(F.when(F.col("text").isNull(), 1)).alias("null_text"),
         F.count(F.when(F.col("text").isNotNull() & is_blank("text"), 1)).alias("blank_text"),
         F.count(F.when(F.col("stars").isNull(), 1)).alias("null_stars"),
         F.count(F.when(F.col("stars").isNotNull() & ((F.col("stars") < 1) | (F.col("stars") > 5)), 1))
         .alias("stars_out_of_range"),
         F.count(F.when(F.col("__known").isNull(), 1)).alias("unknown_business"),
-        F.count(F.lit(1)).alias("__rows"),
-        F.count_distinct(row).alias("__distinct_rows"),
-        F.count_distinct("review_id").alias("__ids"),
-    )
+        F.count(F.lit(1)).alias("rows"))
+    distinct_rows = reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    versions = distinct_rows.groupBy("review_id").agg(F.count(F.lit(1)).alias("versions"))
+    n_distinct = distinct_rows.agg(F.count(F.lit(1))).scalar()
+    n_edits = versions.agg(F.sum(F.col("versions") - 1)).scalar()
     checks = ["null_text", "blank_text", "null_stars", "stars_out_of_range", "unknown_business"]
-    stacked = agg.select(
-        F.inline(F.array(
-            *[F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("n")) for c in checks],
-            F.struct(F.lit("repeated_row").alias("check"),
-                     (F.col("__rows") - F.col("__distinct_rows")).cast("long").alias("n")),
-            F.struct(F.lit("edited_version").alias("check"),
-                     (F.col("__distinct_rows") - F.col("__ids")).cast("long").alias("n")),
-        )))
-    return stacked
+    return row_checks.select(F.inline(F.array(
+        *[F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("n")) for c in checks],
+        F.struct(F.lit("repeated_row").alias("check"), (F.col("rows") - n_distinct).cast("long").alias("n")),
+        F.struct(F.lit("edited_version").alias("check"), F.coalesce(n_edits, F.lit(0)).cast("long").alias("n")),
+    )))
 
 
 def duplicate_texts(latest: DataFrame) -> DataFrame:

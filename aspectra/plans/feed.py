@@ -38,24 +38,38 @@ def latest_per_review(candidates: DataFrame) -> DataFrame:
         .select(*[F.col("r")[c].alias(c) for c in REVIEW_COLUMNS])
 
 
-def upsert_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_review_feed(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
     """Merge valid feed records into ``review_db.current_reviews`` by review_id.
 
-    The table starts as the exported reviews; each run adds new reviews and
-    replaces older versions of edited ones.  Merging is idempotent: a re-run
+    The table starts as the exported reviews (latest version of each id) and
+    is partitioned by a hash bucket of review_id.  A merge reads and rewrites
+    only the buckets that the feed touches (dynamic partition overwrite), so
+    its cost follows the size of the feed, not of the table.  New reviews are
+    inserted and older versions replaced; merging is idempotent, so a re-run
     with the same feed leaves the table unchanged.  Invalid lines are
     quarantined as in :func:`ingest_review_feed`.
     """
     ensure_database(spark, "review_db")
     parsed = fd.parse_feed(read_table(spark, tables_dir, "review_feed")).checkpoint(eager=True)
     save_table(fd.invalid_lines(parsed), QUARANTINE_TABLE)
+    bucket = F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int")
     feed = fd.valid_records(parsed).withColumn("from_feed", F.lit(True))
+
+    def as_table_rows(df: DataFrame) -> DataFrame:
+        return df.select(*REVIEW_COLUMNS).distinct() \
+            .withColumn("received_at", F.lit(None).cast("timestamp")).withColumn("from_feed", F.lit(False))
+
+    candidates = feed.select(*REVIEW_COLUMNS, "received_at", "from_feed")
     if spark.catalog.tableExists(CURRENT_TABLE):
-        current = spark.table(CURRENT_TABLE)
+        touched = feed.select(bucket.alias("bucket")).distinct()
+        current = spark.table(CURRENT_TABLE).join(F.broadcast(touched), "bucket", "left_semi")
+        merged = latest_per_review(as_table_rows(current).unionByName(candidates)).withColumn("bucket", bucket)
+        # Materialize before overwriting: the new rows must not depend on the partitions being replaced.
+        merged.checkpoint(eager=True).select(*REVIEW_COLUMNS, "bucket").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").insertInto(CURRENT_TABLE)
+        spark.catalog.refreshTable(CURRENT_TABLE)
     else:
-        current = read_table(spark, tables_dir, "reviews")
-    table = current.select(*REVIEW_COLUMNS).distinct() \
-        .withColumn("received_at", F.lit(None).cast("timestamp")).withColumn("from_feed", F.lit(False))
-    merged = latest_per_review(table.unionByName(feed.select(*REVIEW_COLUMNS, "received_at", "from_feed")))
-    # Materialize before overwriting: the new contents must not depend on the table being replaced.
-    return save_table(merged.checkpoint(eager=True), CURRENT_TABLE)
+        base = as_table_rows(read_table(spark, tables_dir, "reviews"))
+        merged = latest_per_review(base.unionByName(candidates)).withColumn("bucket", bucket)
+        save_table(merged.select(*REVIEW_COLUMNS, "bucket"), CURRENT_TABLE, partition_by=["bucket"])
+    return spark.table(CURRENT_TABLE).select(*REVIEW_COLUMNS)
