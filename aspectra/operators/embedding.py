@@ -48,13 +48,17 @@ def _signed_bucket(t, dim: int):
 def _densify(id_col: str, dim: int):
     def run(batches):
         for pdf in batches:
-            out = []
-            for arr in pdf["signed"]:
-                a = np.asarray(arr, dtype=np.int64) if arr is not None else np.zeros(0, dtype=np.int64)
-                v = np.zeros(dim, dtype=np.float64)
-                np.add.at(v, np.abs(a) - 1, np.sign(a))
-                n = np.sqrt(np.dot(v, v))
-                out.append((v / n).astype(np.float32) if n > 0 else None)
+            arrs = [np.asarray(a, dtype=np.int64) if a is not None else np.zeros(0, dtype=np.int64)
+                    for a in pdf["signed"]]
+            n = len(arrs)
+            lengths = np.fromiter((len(a) for a in arrs), dtype=np.int64, count=n)
+            flat = np.concatenate(arrs) if n else np.zeros(0, dtype=np.int64)
+            rows = np.repeat(np.arange(n), lengths)
+            sums = np.bincount(rows * dim + np.abs(flat) - 1, weights=np.sign(flat).astype(np.float64),
+                               minlength=n * dim).reshape(n, dim)
+            norms = np.sqrt(np.einsum("ij,ij->i", sums, sums))
+            unit = (sums / np.where(norms > 0, norms, 1.0)[:, None]).astype(np.float32)
+            out = [unit[i] if norms[i] > 0 else None for i in range(n)]
             yield pd.DataFrame({id_col: pdf[id_col], "embedding": out})
     return run
 

@@ -56,11 +56,17 @@ NN_SCHEMA = "grp string, cid long, cost double, nb long"
 # --------------------------------------------------------------------------
 
 def _cost_matrix(ca: np.ndarray, na: np.ndarray, cb: np.ndarray, nb: np.ndarray) -> np.ndarray:
-    sa = np.einsum("ij,ij->i", ca, ca)
-    sb = np.einsum("ij,ij->i", cb, cb)
-    d2 = sa[:, None] + sb[None, :] - 2.0 * (ca @ cb.T)
-    np.maximum(d2, 0.0, out=d2)
-    return (na[:, None] * nb[None, :]) / (na[:, None] + nb[None, :]) * d2
+    """Ward costs between two sets of clusters, computed in place to limit memory passes."""
+    w = ca @ cb.T
+    w *= -2.0
+    w += np.einsum("ij,ij->i", ca, ca)[:, None]
+    w += np.einsum("ij,ij->i", cb, cb)[None, :]
+    np.maximum(w, 0.0, out=w)
+    if np.all(na == 1.0) and np.all(nb == 1.0):
+        w *= 0.5
+    else:
+        w *= na[:, None] * nb[None, :] / (na[:, None] + nb[None, :])
+    return w
 
 
 def ward_local(ids: np.ndarray, ns: np.ndarray, cents: np.ndarray) -> list[tuple[int, int, int, float]]:
@@ -198,7 +204,8 @@ def _nn_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
         ids_b, n_b, c_b = b["cid"].to_numpy(np.int64), b["n"].to_numpy(np.float64), _stack(b["c"])
         w = _cost_matrix(c_a, n_a, c_b, n_b)
         cost_a, nb_a = _best(w, ids_b)
-        cost_b, nb_b = _best(w.T, ids_a)
+        j = np.argmin(w, axis=0)
+        cost_b, nb_b = w[j, np.arange(w.shape[1])], ids_a[j]
         out_ids, out_cost, out_nb = [ids_a, ids_b], [cost_a, cost_b], [nb_a, nb_b]
     ids = np.concatenate(out_ids)
     return pd.DataFrame({"grp": [grp] * len(ids), "cid": ids,

@@ -38,6 +38,19 @@ def latest_per_review(candidates: DataFrame) -> DataFrame:
         .select(*[F.col("r")[c].alias(c) for c in REVIEW_COLUMNS])
 
 
+def _overwrite_partitions(rows: DataFrame, table: str) -> None:
+    """Replace only the partitions present in ``rows``; all other partitions stay as they are."""
+    spark = rows.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(table)
+
+
 def upsert_review_feed(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
     """Merge valid feed records into ``review_db.current_reviews`` by review_id.
 
@@ -65,9 +78,8 @@ def upsert_review_feed(spark: SparkSession, tables_dir: str, buckets: int = 64)
         current = spark.table(CURRENT_TABLE).join(F.broadcast(touched), "bucket", "left_semi")
         merged = latest_per_review(as_table_rows(current).unionByName(candidates)).withColumn("bucket", bucket)
         # Materialize before overwriting: the new rows must not depend on the partitions being replaced.
-        merged.checkpoint(eager=True).select(*REVIEW_COLUMNS, "bucket").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").insertInto(CURRENT_TABLE)
-        spark.catalog.refreshTable(CURRENT_TABLE)
+        rows = merged.checkpoint(eager=True).select(*REVIEW_COLUMNS, "bucket")
+        _overwrite_partitions(rows, CURRENT_TABLE)
     else:
         base = as_table_rows(read_table(spark, tables_dir, "reviews"))
         merged = latest_per_review(base.unionByName(candidates)).withColumn("bucket", bucket)

@@ -14,11 +14,11 @@ from aspectra.operators import tokens as tk
 from aspectra.operators.embedding import DEFAULT_DIM, hash_embed
 from aspectra.operators.sentiment import score_text
 from aspectra.plans.reviews import NON_WS_RE2
-from aspectra.sources.tables import read_table
+from aspectra.sources.tables import read_table, spread
 
 
 def _sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sentence_vectors").select("vec_id", "sentence")
+    return spread(read_table(spark, tables_dir, "sentence_vectors").select("vec_id", "sentence"))
 
 
 def _annotated(spark: SparkSession, tables_dir: str) -> DataFrame:

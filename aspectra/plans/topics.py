@@ -16,7 +16,7 @@ from aspectra.functions import vectors as V
 from aspectra.operators import similarity as sim
 from aspectra.operators import tokens as tk
 from aspectra.plans.aspects import restaurant_points, split_aspects_frame
-from aspectra.sources.tables import read_table
+from aspectra.sources.tables import read_table, spread
 from aspectra.plans.text import SENTENCE_BIGRAMS_SQL, SENTENCE_TOKENS_SQL
 
 
@@ -43,7 +43,7 @@ def sentences_within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _term_matches(spark: SparkSession, tables_dir: str, terms) -> DataFrame:
-    sv = read_table(spark, tables_dir, "sentence_vectors").select("vec_id", "sentence")
+    sv = spread(read_table(spark, tables_dir, "sentence_vectors").select("vec_id", "sentence"))
     matches = sim.matching_terms(_probes(spark, tables_dir), read_table(spark, tables_dir, "term_vectors"))
     return sim.best_matches(sv.withColumn("__terms", terms("sentence")), ["vec_id"], "__terms", matches)
 

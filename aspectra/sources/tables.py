@@ -113,3 +113,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     """Write a DataFrame to a Parquet folder and return a reader of the files."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row-local work at least one partition per core.
+
+    A large input already has many partitions and is returned unchanged; a
+    small one (a few row groups) is spread round-robin so that tokenizing and
+    lookups do not run on a handful of tasks while the other cores idle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -41,7 +41,9 @@ def test_linkages_on_a_line(method, heights, two):
 def test_distributed_rounds_equal_greedy(spark, sf001):
     sv = spark.read.parquet(os.path.join(sf001, "sentence_vectors.parquet"))
     sv = sv.where("size(vector) = 32 and exists(vector, x -> x != 0)")
-    pts = sv.where(F.col("business_id") == "0xptd0IKdXfskbd6qQkr0A").select(
+    sizes = sv.groupBy("business_id").count().where("count between 100 and 400")
+    business = sizes.orderBy(F.col("count").desc(), "business_id").head()["business_id"]
+    pts = sv.where(F.col("business_id") == business).select(
         F.lit("g").alias("grp"), F.col("vec_id").alias("id"),
         F.transform("vector", lambda x: x.cast("double")).alias("v"))
     tree = ward_merges(pts, run_key("test-distributed"), local_max=40, block_size=16)

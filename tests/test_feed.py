@@ -60,3 +60,11 @@ def test_upsert_is_idempotent(spark, sf001):
     assert again.count() == n
     assert again.select(F.sum(F.xxhash64(*again.columns) % 1000003)).head()[0] == h
     assert again.groupBy("review_id").count().where("count > 1").count() == 0
+
+
+def test_upsert_keeps_untouched_reviews(spark, sf001):
+    reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
+    merged = feed.upsert_review_feed(spark, sf001)
+    merged = feed.upsert_review_feed(spark, sf001)
+    ids = reviews.select("review_id").distinct()
+    assert ids.join(merged, "review_id", "left_anti").count() == 0

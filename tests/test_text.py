@@ -18,6 +18,7 @@ def _lexicon(spark):
 
 
 def test_sentence_split_rules(spark):
+    # Review texts here and below are made up for the tests.
     rows = [(1, "The hot and sour soup was great. Our waiter was very rude. Never again!"),
             (2, "We paid $3.50 for egg rolls. The seafood was fresh."),
             (3, "Dr. Who came (again!) and left.\r\n\r\nBye"),
