@@ -223,9 +223,14 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+# Part of every run name: bump it when a change alters the trees this module builds,
+# so stored runs of an older version are never resumed.
+STATE_VERSION = 3
+
+
 def run_key(*parts) -> str:
-    """A stable name for one clustering run, from its inputs and parameters."""
-    return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
+    """A stable name for one clustering run, from its inputs, parameters and state version."""
+    return hashlib.sha1("|".join(str(p) for p in (STATE_VERSION, *parts)).encode()).hexdigest()[:16]
 
 
 def collapse_duplicates(points: DataFrame) -> tuple[DataFrame, DataFrame]:

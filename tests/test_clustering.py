@@ -78,14 +78,15 @@ def test_split_aspects_matches_greedy_per_business(spark, sf001):
         assert g.loc[g.vec_id.idxmin(), "cluster"] == 0
 
 
-def test_kmeans_laws(spark):
+@pytest.mark.parametrize("local_max", [200_000, 0])
+def test_kmeans_laws(spark, local_max):
     rng = np.random.default_rng(0)
     a = rng.normal(0, 1, (40, 3))
     b = rng.normal(6, 1, (30, 3))
     rows = [("g", i, [float(x) for x in v]) for i, v in enumerate(np.vstack([a, b]))]
     rows += [("h", 100, [1.0, 1.0, 1.0]), ("h", 101, [1.0, 1.0, 1.0]), ("h", 102, [9.0, 9.0, 9.0])]
     pts = spark.createDataFrame(rows, "grp string, id long, v array<double>")
-    lab = grouped_kmeans(pts, 2).toPandas().merge(pts.toPandas(), on=["grp", "id"])
+    lab = grouped_kmeans(pts, 2, local_max=local_max).toPandas().merge(pts.toPandas(), on=["grp", "id"])
     for g, part in lab.groupby("grp"):
         assert part.loc[part.id.idxmin(), "cluster"] == 0
         assert set(part.cluster) == {0, 1}
