@@ -196,3 +196,8 @@ def describe_flag(df: DataFrame, flag_col: str) -> DataFrame:
         ((F.col("__t") > 0).cast("long") + (F.col("__f") > 0).cast("long")).alias("unique"),
         F.when(F.col("count") == 0, F.lit(None).cast("boolean")).otherwise(F.col("__t") > F.col("__f")).alias("top"),
         F.greatest("__t", "__f").cast("long").alias("freq"))
+
+
+def distinct_terms(df: DataFrame, terms_col: str, out_col: str = "term") -> DataFrame:
+    """Case-sensitive vocabulary of an array column: one row per distinct element."""
+    return df.select(F.explode(terms_col).alias(out_col)).where(F.col(out_col).isNotNull()).distinct()

@@ -99,6 +99,11 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return spark.table(name)
 
 
+def list_databases(spark: SparkSession) -> DataFrame:
+    """The databases of the catalog, as ``SHOW DATABASES`` lists them."""
+    return spark.sql("SHOW DATABASES")
+
+
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """The tables of a database, as ``SHOW TABLES`` lists them."""
     return spark.sql(f"SHOW TABLES IN `{database}`")
