@@ -99,6 +99,27 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
             .drop("__pid", "__local", "__offset"))
 
 
+def group_rank(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank",
+               partitions: int | None = None) -> DataFrame:
+    """1-based position within each group of ``keys``, for groups of any size.
+
+    Rows are range-partitioned on ``keys`` and ``order`` so that one huge
+    group is cut into slices on many tasks; each slice is numbered locally and
+    shifted by the sizes of the slices before it (one small row per slice).
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n_parts, *[F.col(k) for k in keys], *order)
+              .withColumn("__pid", F.spark_partition_id())).checkpoint(eager=True)
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid", *keys).orderBy(*order)))
+    sizes = ranged.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0)))
+    return (local.join(offsets.select("__pid", *keys, "__offset"), ["__pid", *keys])
+            .withColumn(rank_col, (F.col("__local") + F.col("__offset")).cast("long"))
+            .drop("__pid", "__local", "__offset"))
+
+
 def top_groups(df: DataFrame, key: str, k: int = 1, count_col: str = "n") -> DataFrame:
     """The ``k`` most frequent keys (ties to the smaller key) with their counts.
 

@@ -233,21 +233,34 @@ def run_key(*parts) -> str:
     return hashlib.sha1("|".join(str(p) for p in (STATE_VERSION, *parts)).encode()).hexdigest()[:16]
 
 
-def collapse_duplicates(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+HOT_COPIES = 1_000_000
+
+
+def collapse_duplicates(points: DataFrame, hot: int = HOT_COPIES) -> tuple[DataFrame, DataFrame]:
     """Collapse identical vectors of a group into one weighted cluster.
 
     Returns ``(clusters, merges)``: clusters ``(grp, cid, n, c)`` named by
     their smallest id, and the zero-height merges that chain each extra copy
-    onto it in id order, exactly as one-at-a-time merging would.
+    onto it in id order, exactly as one-at-a-time merging would.  Copies are
+    counted with partial aggregation; a vector with more than ``hot`` copies
+    is ranked in range-partitioned slices rather than in one window task.
     """
+    from aspectra.operators.relational import group_rank
+
+    copies = points.groupBy("grp", "v").agg(F.min("id").alias("cid"), F.count(F.lit(1)).alias("n"))
+    clusters = copies.select("grp", "cid", "n", F.col("v").alias("c"))
+    repeated = copies.where(F.col("n") > 1)
+    keyed = points.join(repeated.select("grp", "v", F.col("cid").alias("rep"), "n"), ["grp", "v"])
     w = Window.partitionBy("grp", "v").orderBy("id")
-    ranked = (points.withColumn("rn", F.row_number().over(w))
-              .withColumn("rep", F.first("id").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    merges = ranked.where(F.col("rn") >= 2).select(
+    normal = keyed.where(F.col("n") <= hot).withColumn("rn", F.row_number().over(w).cast("long"))
+    merges = normal.where(F.col("rn") >= 2).select(
         "grp", F.col("rep").alias("left_id"), F.col("id").alias("right_id"),
-        F.col("rn").cast("long").alias("size"), F.lit(0.0).alias("height"))
-    clusters = points.groupBy("grp", "v").agg(F.min("id").alias("cid"), F.count(F.lit(1)).alias("n")) \
-        .select("grp", "cid", "n", F.col("v").alias("c"))
+        F.col("rn").alias("size"), F.lit(0.0).alias("height"))
+    if repeated.where(F.col("n") > hot).limit(1).count() > 0:
+        ranked = group_rank(keyed.where(F.col("n") > hot), ["grp", "v"], [F.col("id").asc()], "rn")
+        merges = merges.unionByName(ranked.where(F.col("rn") >= 2).select(
+            "grp", F.col("rep").alias("left_id"), F.col("id").alias("right_id"),
+            F.col("rn").alias("size"), F.lit(0.0).alias("height")))
     return clusters, merges
 
 

@@ -95,3 +95,21 @@ def test_kmeans_laws(spark, local_max):
         for v, c in zip(x, part.cluster.values):
             d = {k: np.sum((v - m) ** 2) for k, m in cents.items()}
             assert d[c] <= d[1 - c] + 1e-12
+
+
+@pytest.mark.parametrize("hot", [1_000_000, 1])
+def test_duplicate_ranking_paths_agree(spark, hot):
+    from aspectra.operators.ward import collapse_duplicates
+
+    rows = [("g", i, [float(i % 3), 0.0]) for i in range(30)] + [("h", 100 + i, [1.0, 1.0]) for i in range(5)]
+    pts = spark.createDataFrame(rows, "grp string, id long, v array<double>")
+    clusters, merges = collapse_duplicates(pts, hot=hot)
+    got = sorted((r.grp, r.left_id, r.right_id, r.size) for r in merges.collect())
+    want = []
+    for grp, members in [("g", {k: [i for i in range(30) if i % 3 == k] for k in range(3)}),
+                         ("h", {0: [100 + i for i in range(5)]})]:
+        for ids in members.values():
+            want += [(grp, ids[0], ids[j], j + 1) for j in range(1, len(ids))]
+    assert got == sorted(want)
+    assert sorted((r.grp, r.cid, r.n) for r in clusters.collect()) == sorted(
+        [("g", 0, 10), ("g", 1, 10), ("g", 2, 10), ("h", 100, 5)])
