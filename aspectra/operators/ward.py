@@ -174,38 +174,79 @@ def _local_group_fn(k: int):
     return run
 
 
-def _best(w: np.ndarray, col_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row: smallest cost and its column id; columns are sorted by id, so ties go to the smaller id."""
-    j = np.argmin(w, axis=1)
-    return w[np.arange(w.shape[0]), j], col_ids[j]
+def _exact_cost(ca: np.ndarray, na: np.ndarray, cb: np.ndarray, nb: np.ndarray) -> np.ndarray:
+    """Ward cost of row-aligned pairs from differences: the same bits whichever side comes first."""
+    diff = ca - cb
+    return na * nb / (na + nb) * np.einsum("ij,ij->i", diff, diff)
+
+
+# Candidate window around each float32 minimum; far wider than float32 rounding of unit-scale costs.
+REL_WINDOW = 1e-4
+ABS_WINDOW = 1e-5
+
+
+def _pick(w: np.ndarray, axis: int, ca, na, cb, nb, ids_other: np.ndarray):
+    """Exact nearest neighbour along ``axis`` of a float32 cost matrix.
+
+    Every entry within the window of its row's (or column's) minimum is
+    re-scored in double precision from differences; the smallest exact cost
+    wins, ties to the smaller id.  Returns (cost, neighbour id) per row (or
+    column).
+    """
+    if axis == 1:
+        best = w.min(axis=1)
+        rows, cols = np.nonzero(w <= (best + np.abs(best) * REL_WINDOW + ABS_WINDOW)[:, None])
+        own, other = rows, cols
+        exact = _exact_cost(ca[rows], na[rows], cb[cols], nb[cols])
+    else:
+        best = w.min(axis=0)
+        rows, cols = np.nonzero(w <= (best + np.abs(best) * REL_WINDOW + ABS_WINDOW)[None, :])
+        own, other = cols, rows
+        exact = _exact_cost(ca[rows], na[rows], cb[cols], nb[cols])
+    order = np.lexsort((ids_other[other], exact, own))
+    own, other, exact = own[order], other[order], exact[order]
+    first = np.ones(len(own), dtype=bool)
+    first[1:] = own[1:] != own[:-1]
+    return exact[first], ids_other[other[first]]
+
+
+def _cost_matrix32(ca: np.ndarray, na: np.ndarray, cb: np.ndarray, nb: np.ndarray) -> np.ndarray:
+    a, b = ca.astype(np.float32), cb.astype(np.float32)
+    w = a @ b.T
+    w *= np.float32(-2.0)
+    w += np.einsum("ij,ij->i", a, a)[:, None]
+    w += np.einsum("ij,ij->i", b, b)[None, :]
+    np.maximum(w, np.float32(0.0), out=w)
+    if np.all(na == 1.0) and np.all(nb == 1.0):
+        w *= np.float32(0.5)
+    else:
+        w *= (na[:, None] * nb[None, :] / (na[:, None] + nb[None, :])).astype(np.float32)
+    return w
 
 
 def _nn_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("cid", kind="stable")
     pa, pb = int(pdf["pa"].iloc[0]), int(pdf["pb"].iloc[0])
     grp = pdf["grp"].iloc[0]
+    empty = pd.DataFrame({"grp": [], "cid": [], "cost": [], "nb": []}).astype(
+        {"cid": "int64", "cost": "float64", "nb": "int64"})
     a = pdf[pdf["block"] == pa]
     ids_a, n_a, c_a = a["cid"].to_numpy(np.int64), a["n"].to_numpy(np.float64), _stack(a["c"])
-    out_ids, out_cost, out_nb = [], [], []
     if pa == pb:
         if len(a) < 2:
-            return pd.DataFrame({"grp": [], "cid": [], "cost": [], "nb": []}).astype(
-                {"cid": "int64", "cost": "float64", "nb": "int64"})
-        w = _cost_matrix(c_a, n_a, c_a, n_a)
-        w = 0.5 * (w + w.T)
+            return empty
+        w = _cost_matrix32(c_a, n_a, c_a, n_a)
         np.fill_diagonal(w, np.inf)
-        cost, nb = _best(w, ids_a)
+        cost, nb = _pick(w, 1, c_a, n_a, c_a, n_a, ids_a)
         out_ids, out_cost, out_nb = [ids_a], [cost], [nb]
     else:
         b = pdf[pdf["block"] == pb]
         if len(a) == 0 or len(b) == 0:
-            return pd.DataFrame({"grp": [], "cid": [], "cost": [], "nb": []}).astype(
-                {"cid": "int64", "cost": "float64", "nb": "int64"})
+            return empty
         ids_b, n_b, c_b = b["cid"].to_numpy(np.int64), b["n"].to_numpy(np.float64), _stack(b["c"])
-        w = _cost_matrix(c_a, n_a, c_b, n_b)
-        cost_a, nb_a = _best(w, ids_b)
-        j = np.argmin(w, axis=0)
-        cost_b, nb_b = w[j, np.arange(w.shape[1])], ids_a[j]
+        w = _cost_matrix32(c_a, n_a, c_b, n_b)
+        cost_a, nb_a = _pick(w, 1, c_a, n_a, c_b, n_b, ids_b)
+        cost_b, nb_b = _pick(w, 0, c_a, n_a, c_b, n_b, ids_a)
         out_ids, out_cost, out_nb = [ids_a, ids_b], [cost_a, cost_b], [nb_a, nb_b]
     ids = np.concatenate(out_ids)
     return pd.DataFrame({"grp": [grp] * len(ids), "cid": ids,
