@@ -266,7 +266,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 # Part of every run name: bump it when a change alters the trees this module builds,
 # so stored runs of an older version are never resumed.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def run_key(*parts) -> str:
@@ -335,13 +335,44 @@ def _distributed_round(state: DataFrame, sizes: DataFrame, round_no: int,
     return new_state, merges
 
 
-def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size: int) -> str:
-    """Run (or resume) a clustering; returns the run folder holding ``merges``, ``local`` and ``tree``."""
+ROUND_COLUMNS = ["kind", "grp", "cid", "n", "c", "left_id", "right_id", "size", "height"]
+
+
+def _as_round(state: DataFrame, merges: DataFrame) -> DataFrame:
+    """One dataset holding a round's cluster rows (kind 'state') and merge rows (kind 'merge')."""
+    st = state.select(F.lit("state").alias("kind"), "grp", "cid", "n", "c",
+                      F.lit(None).cast("long").alias("left_id"), F.lit(None).cast("long").alias("right_id"),
+                      F.lit(None).cast("long").alias("size"), F.lit(None).cast("double").alias("height"))
+    mg = merges.select(F.lit("merge").alias("kind"), "grp", F.lit(None).cast("long").alias("cid"),
+                       F.lit(None).cast("long").alias("n"), F.lit(None).cast("array<double>").alias("c"),
+                       "left_id", "right_id", "size", "height")
+    return st.unionByName(mg)
+
+
+class RoundsPaused(Exception):
+    """Raised when a run stops after its allowed number of rounds; call again to resume."""
+
+
+def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size: int,
+                max_rounds: int | None = None) -> str:
+    """Run (or resume) a clustering; returns the run folder holding ``rounds``, ``local`` and ``tree``.
+
+    Round ``r`` is stored as ``rounds/round=r`` (cluster rows and merge rows in
+    one write) and recorded in ``progress`` only after that write completed;
+    a resumed run trusts recorded rounds only.
+    """
     spark = points.sparkSession
     base = f"{checkpoint_root(spark)}/aspectra/ward/{key}-k{k}"
     if _read_or_none(spark, f"{base}/tree") is not None:
         return base
 
+    def write_round(r: int, state: DataFrame, merges: DataFrame) -> None:
+        _as_round(state, merges).write.mode("overwrite").partitionBy("kind").parquet(f"{base}/rounds/round={r}")
+        spark.createDataFrame([(r,)], "round int").write.mode("append").parquet(f"{base}/progress")
+
+    def read_state(r: int) -> DataFrame:
+        return spark.read.parquet(f"{base}/rounds/round={r}/kind=state").select("grp", "cid", "n", "c")
+
     progress = _read_or_none(spark, f"{base}/progress")
     if progress is None:
         if "n" in points.columns:
@@ -351,34 +382,35 @@ def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size:
             dup_merges = spark.createDataFrame([], MERGE_SCHEMA)
         else:
             clusters, dup_merges = collapse_duplicates(points)
-        clusters.write.mode("overwrite").parquet(f"{base}/state/round=0")
-        dup_merges.write.mode("overwrite").parquet(f"{base}/merges/round=0")
-        spark.createDataFrame([(0,)], "round int").write.mode("append").parquet(f"{base}/progress")
+        write_round(0, clusters, dup_merges)
         round_no = 0
     else:
         round_no = progress.agg(F.max("round")).head()[0]
 
+    done_now = 0
     while True:
-        state = spark.read.parquet(f"{base}/state/round={round_no}")
+        state = read_state(round_no)
         sizes = state.groupBy("grp").agg(F.count(F.lit(1)).alias("g_n")).where(F.col("g_n") > local_max)
         if sizes.limit(1).count() == 0:
             break
+        if max_rounds is not None and done_now >= max_rounds:
+            raise RoundsPaused(f"stopped after round {round_no}")
+        done_now += 1
         t0 = time.time()
         new_state, merges = _distributed_round(state, sizes, round_no + 1, block_size)
-        merges.write.mode("overwrite").parquet(f"{base}/merges/round={round_no + 1}")
-        new_state.write.mode("overwrite").parquet(f"{base}/state/round={round_no + 1}")
+        write_round(round_no + 1, new_state, merges)
         round_no += 1
-        spark.createDataFrame([(round_no,)], "round int").write.mode("append").parquet(f"{base}/progress")
         log.info("ward round %d done in %.1fs", round_no, time.time() - t0)
 
-    state = spark.read.parquet(f"{base}/state/round={round_no}")
-    pre = spark.read.parquet(f"{base}/merges")
+    state = read_state(round_no)
+    pre = (spark.read.parquet(f"{base}/rounds").where((F.col("kind") == "merge") & (F.col("round") <= round_no))
+           .select(*MERGE_COLUMNS))
     pre_stats = pre.groupBy("grp").agg(F.max("height").alias("pre_max"), F.count(F.lit(1)).alias("pre_count"))
     state = state.join(pre_stats, "grp", "left").fillna({"pre_max": 0.0, "pre_count": 0})
     local = state.groupBy("grp").applyInPandas(_local_group_fn(k), LOCAL_SCHEMA)
     local.write.mode("overwrite").parquet(f"{base}/local")
     local = spark.read.parquet(f"{base}/local")
-    tree = pre.select(*MERGE_COLUMNS).unionByName(local.where(F.col("kind") == "merge").select(*MERGE_COLUMNS))
+    tree = pre.unionByName(local.where(F.col("kind") == "merge").select(*MERGE_COLUMNS))
     tree.write.mode("overwrite").parquet(f"{base}/tree")
     return base
 
@@ -387,7 +419,7 @@ MERGE_COLUMNS = ["grp", "left_id", "right_id", "size", "height"]
 
 
 def ward_merges(points: DataFrame, key: str, local_max: int = LOCAL_MAX,
-                block_size: int = BLOCK_SIZE, k: int = 2) -> DataFrame:
+                block_size: int = BLOCK_SIZE, k: int = 2, max_rounds: int | None = None) -> DataFrame:
     """Complete Ward tree of every group of ``points``.
 
     ``points`` has columns ``grp`` (string; one constant for a whole table),
@@ -395,10 +427,12 @@ def ward_merges(points: DataFrame, key: str, local_max: int = LOCAL_MAX,
     one length), and optionally ``n``, a weight that marks each row as a
     cluster of ``n`` points with mean ``v``.  ``key`` names the run: its
     state lives under the checkpoint folder and a stopped run with the same
-    key resumes from its last completed round.  Returns
+    key resumes from its last completed round.  With ``max_rounds`` a call
+    stops with :class:`RoundsPaused` after that many distributed rounds; a
+    later call with the same key continues.  Returns
     ``(grp, left_id, right_id, size, height)``.
     """
-    base = _run_rounds(points, key, k, local_max, block_size)
+    base = _run_rounds(points, key, k, local_max, block_size, max_rounds)
     return points.sparkSession.read.parquet(f"{base}/tree").select(*MERGE_COLUMNS)
 
 
@@ -457,7 +491,8 @@ def ward_labels(points: DataFrame, k: int, key: str, local_max: int = LOCAL_MAX,
     labels = local.where(F.col("kind") == "label").select(
         "grp", F.col("left_id").alias("cid"), F.col("right_id").alias("root"))
     nodes = points.select("grp", "id")
-    pre = spark.read.parquet(f"{base}/merges")
+    last = spark.read.parquet(f"{base}/progress").agg(F.max("round")).head()[0]
+    pre = spark.read.parquet(f"{base}/rounds").where((F.col("kind") == "merge") & (F.col("round") <= last))
     parents = pre.select("grp", F.col("right_id").alias("child"), F.col("left_id").alias("parent"))
     main = nodes.join(fallback, "grp", "left_anti")
     traced = resolve_roots(main, parents).withColumnRenamed("root", "cid")

@@ -113,3 +113,19 @@ def test_duplicate_ranking_paths_agree(spark, hot):
     assert got == sorted(want)
     assert sorted((r.grp, r.cid, r.n) for r in clusters.collect()) == sorted(
         [("g", 0, 10), ("g", 1, 10), ("g", 2, 10), ("h", 100, 5)])
+
+
+def test_stopped_run_resumes_to_the_same_tree(spark):
+    from aspectra.operators.ward import RoundsPaused
+
+    rng = np.random.default_rng(3)
+    rows = [("g", i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(120, 4)))]
+    pts = spark.createDataFrame(rows, "grp string, id long, v array<double>")
+    key = run_key("test-resume")
+    with pytest.raises(RoundsPaused):
+        ward_merges(pts, key, local_max=20, block_size=16, max_rounds=2)
+    resumed = ward_merges(pts, key, local_max=20, block_size=16)
+    whole = ward_merges(pts, run_key("test-resume-whole"), local_max=20, block_size=16)
+    a = sorted((r.left_id, r.right_id, r.size, round(r.height, 9)) for r in resumed.collect())
+    b = sorted((r.left_id, r.right_id, r.size, round(r.height, 9)) for r in whole.collect())
+    assert a == b and len(a) == 119
