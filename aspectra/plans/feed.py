@@ -85,3 +85,44 @@ def upsert_review_feed(spark: SparkSession, tables_dir: str, buckets: int = 64)
         merged = latest_per_review(base.unionByName(candidates)).withColumn("bucket", bucket)
         save_table(merged.select(*REVIEW_COLUMNS, "bucket"), CURRENT_TABLE, partition_by=["bucket"])
     return spark.table(CURRENT_TABLE).select(*REVIEW_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for ingest_review_feed; tables are views named after them.
+# ---------------------------------------------------------------------------
+
+INGEST_FEED_SQL = r"""
+WITH typed AS (
+  SELECT received_at, line,
+         json_valid(line) AND json_type(line) = 'OBJECT' AS is_object
+  FROM review_feed),
+checked AS (
+  SELECT received_at,
+         json_extract_string(line, '$.review_id') AS review_id,
+         json_extract_string(line, '$.user_id') AS user_id,
+         json_extract_string(line, '$.business_id') AS business_id,
+         CAST(json_extract(line, '$.stars') AS DOUBLE) AS stars,
+         CAST(json_extract(line, '$.useful') AS BIGINT) AS useful,
+         CAST(json_extract(line, '$.funny') AS BIGINT) AS funny,
+         CAST(json_extract(line, '$.cool') AS BIGINT) AS cool,
+         json_extract_string(line, '$.text') AS text,
+         json_extract_string(line, '$.date') AS date_text,
+         json_type(line, '$.review_id') = 'VARCHAR' AND json_type(line, '$.user_id') = 'VARCHAR'
+           AND json_type(line, '$.business_id') = 'VARCHAR'
+           AND json_type(line, '$.stars') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+           AND json_type(line, '$.useful') IN ('BIGINT', 'UBIGINT')
+           AND json_type(line, '$.funny') IN ('BIGINT', 'UBIGINT')
+           AND json_type(line, '$.cool') IN ('BIGINT', 'UBIGINT')
+           AND json_type(line, '$.text') = 'VARCHAR' AND json_type(line, '$.date') = 'VARCHAR' AS typed_ok
+  FROM typed WHERE is_object),
+valid AS (
+  SELECT * FROM checked
+  WHERE typed_ok AND review_id <> '' AND user_id <> '' AND business_id <> ''
+    AND stars BETWEEN 1 AND 5 AND useful >= 0 AND funny >= 0 AND cool >= 0
+    AND regexp_full_match(date_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    AND try_strptime(date_text, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text,
+       strptime(date_text, '%Y-%m-%d %H:%M:%S') AS date, min(received_at) AS received_at
+FROM valid
+GROUP BY review_id, user_id, business_id, stars, useful, funny, cool, text, date_text
+"""
