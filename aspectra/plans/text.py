@@ -22,7 +22,8 @@ def _sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tk.annotate(_sentences(spark, tables_dir), "sentence", read_table(spark, tables_dir, "lexicon"))
+    return tk.annotate(_sentences(spark, tables_dir), "sentence", read_table(spark, tables_dir, "lexicon"),
+                       key_cols=["vec_id"])
 
 
 def sentence_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def tagged_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased lemma string of every encoded sentence."""
     return tk.lemma_string(_sentences(spark, tables_dir), "sentence",
-                           read_table(spark, tables_dir, "lexicon")).select("vec_id", "lemma")
+                           read_table(spark, tables_dir, "lexicon"), key_cols=["vec_id"]).select("vec_id", "lemma")
 
 
 def token_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def sentence_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def embed_sentences(spark: SparkSession, tables_dir: str, dim: int = DEFAULT_DIM) -> DataFrame:
     """Hashed trigram vectors of every sentence's lemma string."""
-    lemmas = tk.lemma_string(_sentences(spark, tables_dir), "sentence", read_table(spark, tables_dir, "lexicon"))
+    lemmas = tk.lemma_string(_sentences(spark, tables_dir), "sentence", read_table(spark, tables_dir, "lexicon"),
+                             key_cols=["vec_id"])
     return hash_embed(lemmas, "vec_id", "lemma", dim)
 
 

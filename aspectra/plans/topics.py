@@ -74,7 +74,8 @@ def topic_search_frame(spark: SparkSession, tables_dir: str, aspects: DataFrame
     candidates = paired.where(
         F.when(F.col("radius").isNotNull(), F.col("distance") < F.col("radius"))
         .otherwise(F.col("aspect") == "food"))
-    candidates = tk.lemma_string(candidates, "sentence", read_table(spark, tables_dir, "lexicon"), "__lemma")
+    candidates = tk.lemma_string(candidates, "sentence", read_table(spark, tables_dir, "lexicon"), "__lemma",
+                                 key_cols=["probe", "review_id", "sentence_pos"])
     terms = (F.when(F.col("stage") == "tokens", sim.token_terms("sentence"))
              .when(F.col("stage") == "bigrams", sim.bigram_terms("sentence"))
              .when(F.col("stage") == "lemmas", sim.lemma_terms("__lemma"))

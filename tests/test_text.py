@@ -94,3 +94,12 @@ def test_sentiment_negation_and_empty(spark):
     assert out[1] == (-0.36, 1)
     assert abs(out[2][0] - 0.0) < 1e-12 and out[2][1] == 2
     assert out[3] == (None, 0)
+
+
+def test_oversized_lexicon_falls_back_to_a_join(spark):
+    df = spark.createDataFrame([(1, "We ordered waffles."), (2, "the Waffles 42"), (3, "")], "id int, s string")
+    small = {r["id"]: (r["tags"], r["lemmas"]) for r in tk.annotate(df, "s", _lexicon(spark)).collect()}
+    joined = {r["id"]: (r["tags"], r["lemmas"]) for r in
+              tk.annotate(df, "s", _lexicon(spark), key_cols=["id"], max_words=1).collect()}
+    assert small == joined
+    assert joined[2] == (["DT", "NNS", "CD"], ["the", "waffle", "42"])
