@@ -84,7 +84,7 @@ def dish_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polarity score of every encoded sentence, flipped after negators."""
     return score_text(_sentences(spark, tables_dir), "sentence",
-                      read_table(spark, tables_dir, "polarity")).select("vec_id", "score", "n_hits")
+                      read_table(spark, tables_dir, "polarity"), key_cols=["vec_id"]).select("vec_id", "score", "n_hits")
 
 
 def embed_sentences(spark: SparkSession, tables_dir: str, dim: int = DEFAULT_DIM) -> DataFrame:

@@ -103,3 +103,18 @@ def test_oversized_lexicon_falls_back_to_a_join(spark):
               tk.annotate(df, "s", _lexicon(spark), key_cols=["id"], max_words=1).collect()}
     assert small == joined
     assert joined[2] == (["DT", "NNS", "CD"], ["the", "waffle", "42"])
+
+
+def test_oversized_polarity_list_falls_back_to_a_join(spark):
+    polarity = spark.createDataFrame(
+        [("fresh", 0.36, False), ("rude", -0.4, False), ("wasn't", None, True), ("not", None, True)],
+        "word string, score double, negates boolean")
+    df = spark.createDataFrame([(1, "The soup wasn't fresh."), (2, "Rude and not rude"), (3, "Nothing here"),
+                                (4, "")], "id int, s string")
+    by_map = {r["id"]: (r["score"], r["n_hits"]) for r in score_text(df, "s", polarity).collect()}
+    by_join = {r["id"]: (r["score"], r["n_hits"]) for r in
+               score_text(df, "s", polarity, key_cols=["id"], max_words=1).collect()}
+    assert by_map.keys() == by_join.keys()
+    for k, (score, hits) in by_map.items():
+        assert hits == by_join[k][1]
+        assert (score is None and by_join[k][0] is None) or abs(score - by_join[k][0]) < 1e-12
