@@ -129,3 +129,17 @@ def test_stopped_run_resumes_to_the_same_tree(spark):
     a = sorted((r.left_id, r.right_id, r.size, round(r.height, 9)) for r in resumed.collect())
     b = sorted((r.left_id, r.right_id, r.size, round(r.height, 9)) for r in whole.collect())
     assert a == b and len(a) == 119
+
+
+@pytest.mark.parametrize("method", ["single", "complete", "average"])
+def test_linkages_equal_one_pair_at_a_time(method):
+    from ward_naive import greedy_linkage
+
+    rng = np.random.default_rng(7)
+    for trial in range(3):
+        x = rng.normal(size=(25, 3))
+        ids = np.arange(100, 125)
+        mine = lk.linkage_tree(ids, x, method)
+        ref = greedy_linkage(ids, x, method)
+        assert sorted(round(m[3], 9) for m in mine) == sorted(round(r[3], 9) for r in ref)
+        assert lk.cut_last(ids, mine, 2) == cut(ids, ref, 2)

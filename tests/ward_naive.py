@@ -52,3 +52,25 @@ def cut(ids, merges, k):
     roots = sorted({find(int(i)) for i in ids})
     number = {r: n for n, r in enumerate(roots)}
     return {int(i): number[find(int(i))] for i in ids}
+
+
+def greedy_linkage(ids, vectors, method):
+    """Single, complete or average linkage merged one pair at a time from point distances."""
+    ids = [int(i) for i in ids]
+    pts = {i: np.asarray(v, dtype=np.float64) for i, v in zip(ids, vectors)}
+    members = {i: [i] for i in ids}
+    merges = []
+    while len(members) > 1:
+        live = sorted(members)
+        best = None
+        for x in range(len(live)):
+            for y in range(x + 1, len(live)):
+                a, b = live[x], live[y]
+                d = [np.sqrt(((pts[p] - pts[q]) ** 2).sum()) for p in members[a] for q in members[b]]
+                value = {"single": min(d), "complete": max(d), "average": sum(d) / len(d)}[method]
+                if best is None or (value, a, b) < best:
+                    best = (value, a, b)
+        value, a, b = best
+        members[a] = members[a] + members.pop(b)
+        merges.append((a, b, len(members[a]), value))
+    return merges
