@@ -131,7 +131,7 @@ def _marks(codes: np.ndarray, rows: np.ndarray, wanted: Passages) -> tuple[np.nd
     return passage[whole], word[whole], text[whole]
 
 
-def _search(wanted: Passages):
+def _search(wanted: Passages, more: bool):
     """Adds the hit word ranges and the items of one block of passages to the rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,44 +149,45 @@ def _search(wanted: Passages):
                 for t in range(last - first):
                     hits.append(np.flatnonzero(covered[rows[t]:rows[t + 1]]) if t in by_text else [])
                     items.append(by_text.get(t, []))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(counts, pa.int64()),
-                 pa.array([[*a, *b] for a, b in zip(batch["hits"].to_pylist(), hits, strict=True)], pa.list_(pa.int64())),
-                 pa.array([[*a, *b] for a, b in zip(batch["items"].to_pylist(), items, strict=True)], pa.list_(pa.string()))],
-                names=["doc_id", "text", "n_words", "hits", "items"])
+            text = batch["text"] if more else pa.array([""] * len(counts))  # the last block's search ends its use
+            hits = pa.array([[*a, *b] for a, b in zip(batch["hits"].to_pylist(), hits, strict=True)], pa.list_(pa.int64()))
+            items = pa.array([[*a, *b] for a, b in zip(batch["items"].to_pylist(), items, strict=True)], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([text, pa.array(counts, pa.int64()), hits, items, *batch.columns[4:]],
+                                             names=batch.schema.names)
     return run
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", window: int = 13,
-                  share: int = 20) -> DataFrame:
+                  share: int = 20, carry: bool = False) -> DataFrame:
     """One row per input row with the benchmark passages found in it.
 
     Columns: ``doc_id``, ``n_words``, ``n_hit`` (words inside a passage of
     ``window`` words that some item also holds; shorter items count whole),
     ``n_items``, ``items_sha256`` (of the sorted, comma-joined item ids),
-    ``contaminated`` (at least one word in ``share`` is hit) and ``items``.
+    ``contaminated`` (at least one word in ``share`` is hit), ``items``, and
+    with ``carry`` the whole input row as the struct ``document``.
 
     Texts are compared by lower-cased words.  A null text, or an item without
     words, matches nothing.  Items are searched in blocks of bounded size, each
     sent to all tasks, one pass over the rows per block; results do not depend
-    on the blocks.
+    on the blocks.  Repeated rows get equal results.
     """
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"),
                              F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    rows = texts.text_rows(documents, id_col, text_col).select(
-        "doc_id", "text", F.lit(0).cast("long").alias("n_words"),
-        F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"))
+    rows = documents.select(
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.lit(0).cast("long").alias("n_words"),
+        F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"),
+        F.col(id_col).alias("doc_id"), *([F.struct("*").alias("document")] if carry else []))
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toPandas()
-        rows = rows.mapInArrow(_search(passages(part["item"].tolist(), part["text"].tolist(), window)),
-                               "doc_id long, text string, n_words long, hits array<long>, items array<string>")
-    found = F.array_sort(F.array_distinct("items"))
-    return (rows.select("doc_id", "n_words", F.size(F.array_distinct("hits")).cast("long").alias("n_hit"),
-                        found.alias("items"))
+        search = _search(passages(part["item"].tolist(), part["text"].tolist(), window), block < blocks - 1)
+        rows = rows.mapInArrow(search, rows.schema)
+    return (rows.withColumn("n_hit", F.size(F.array_distinct("hits")).cast("long"))
+            .withColumn("items", F.array_sort(F.array_distinct("items")))
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                     (F.expr("n_hit > 0") & (F.col("n_hit") * share >= F.col("n_words"))).alias("contaminated"),
-                    "items"))
+                    "items", *(["document"] if carry else [])))

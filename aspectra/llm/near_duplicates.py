@@ -191,3 +191,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, with all their columns, that :func:`near_duplicates` keeps; repeated rows stay once."""
+    kept = (near_duplicates(documents, id_col, text_col, shingle_words, percent)
+            .filter("kept").select(F.col("doc_id").alias("kept_id")).distinct())
+    return (documents.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
+            .dropDuplicates([id_col, text_col]))

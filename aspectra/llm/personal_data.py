@@ -1,8 +1,8 @@
 """Personal data in text: fixed patterns, and identifiers found by their context.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-They also serve as seeds: the words that stand before them form a graph with
-all identifier-like strings they introduce.  Trust flows through the graph a
+They also serve as seeds: the labels that stand before them ("contact:") form a
+graph with all identifier-like strings they introduce.  Trust flows through the graph a
 few rounds, and a context that mostly introduces trusted strings marks the
 others too.  Everything is DataFrame work: no Python runs on the executors.
 """
@@ -28,6 +28,9 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){12}"
 #: Strings of at least six characters with three digits, between blanks.
 IDENTIFIER = r"(?<![^\s])(?=[^\s]{6,80}(?![^\s]))[^\s0-9]*+[0-9](?:[^\s0-9]*+[0-9]){2}[^\s]*+"
 
+#: What can introduce one: a word with a colon, an equals sign or the like after it.
+LABEL = r"([\p{L}\p{N}_-]+\s*[:=#])\s*$"
+
 ROUNDS = 3
 #: A context is trusted with at least this many different trusted strings and this share of trust.
 SUPPORT, TRUST = 5, 0.8
@@ -94,13 +97,15 @@ def trusted_contexts(mentions: DataFrame) -> DataFrame:
     return contexts.filter(F.col("share") >= TRUST).select("context")
 
 
-def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  keyed: bool = False) -> DataFrame:
     """One row per input row with the personal data in its text.
 
     Columns: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``,
     ``base_sha256`` (of the pattern matches as ``kind:start:end``, by kind, then
     start, comma-joined), ``spans`` (all spans, joined likewise, with those
-    found by context as kind ``id``) and ``found`` (their offsets as an array).
+    found by context as kind ``id``), ``found`` (their offsets as an array) and
+    with ``keyed`` the ``row_key``, a hash of id and text.
     Offsets count code points; ends are exclusive.  A null text is empty; a
     null id is passed on; repeated rows get equal results.
     """
@@ -109,7 +114,7 @@ def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     mentions = (scanned.filter("size(identifiers) > 0")
                 .select("row_key", *KINDS, F.explode("identifiers").alias("m"))
                 .select("row_key", "m.start", "m.end", "m.value", F.expr(overlap).alias("seed"),
-                        F.lower(F.regexp_extract("m.before", r"([^\s]+(?:\s+[^\s\p{L}]+)?)\s*$", 1)).alias("context"))
+                        F.lower(F.regexp_extract("m.before", LABEL, 1)).alias("context"))
                 .filter("context != ''"))
     found = (mentions.filter("NOT seed").join(trusted_contexts(mentions), "context")
              .groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("id")))
@@ -121,4 +126,24 @@ def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
         F.expr(f"sha2(array_join({base}, ','), 256)").alias("base_sha256"),
         F.expr(f"array_join(concat({base}, {_joined('id', 'id')}), ',')").alias("spans"),
-        F.expr(f"array_sort(concat({offsets}))").alias("found"))
+        F.expr(f"array_sort(concat({offsets}))").alias("found"), *(["row_key"] if keyed else []))
+
+
+def mask_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with every span of personal data replaced by its kind, as in ``<email>``.
+
+    Overlapping spans become one mask, named for the first.  All other columns
+    stay as they are, and so do texts without personal data.
+    """
+    found = (personal_data(documents, id_col, text_col, keyed=True).filter("size(found) > 0")
+             .select("row_key", "found").dropDuplicates(["row_key"])
+             .select(F.col("row_key").alias("masked_key"), F.col("found").alias("masked_spans")))
+    masked = F.expr(f"""
+        aggregate(masked_spans, named_struct('at', 0, 'text', ''),
+            (a, x) -> named_struct('at', greatest(a.at, x.end), 'text', CASE WHEN x.start < a.at THEN a.text
+                ELSE concat(a.text, substr(`{text_col}`, a.at + 1, x.start - a.at), '<', x.kind, '>') END),
+            a -> concat(a.text, substr(`{text_col}`, a.at + 1)))""")
+    key = F.xxhash64(id_col, F.coalesce(F.col(text_col), F.lit("")))
+    return (documents.join(found, key == F.col("masked_key"), "left")
+            .withColumn(text_col, F.when(F.col("masked_key").isNull(), F.col(text_col)).otherwise(masked))
+            .drop("masked_key", "masked_spans"))

@@ -130,6 +130,18 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_col: str = "do
     return train(rows, np.stack(found["statistics"]), found["label"].to_numpy())
 
 
+def quality_score(model: FactorizationMachine | None):
+    """A function of a text column that gives the probability of good quality."""
+    def run(text: pa.Array) -> pa.Array:
+        found = [model.scores(*document_features(data, offsets)) if model else np.full(last - first, 0.5)
+                 for first, last, data, offsets in texts.slices(text)]
+        return pa.array(np.concatenate(found) if found else np.zeros(0))
+
+    # the name is looked up by Spark to find the kind of function, so the types are real ones
+    run.__annotations__ = {"text": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "double")
+
+
 def score_quality(documents: DataFrame, model: FactorizationMachine | None, threshold: float = 0.3,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``score`` (0 to 1, higher is better), ``predicted`` (0 or 1).
@@ -137,13 +149,12 @@ def score_quality(documents: DataFrame, model: FactorizationMachine | None, thre
     Only the text is read.  A null text counts as empty and is scored too;
     without a model every score is 0.5.  Repeated rows get equal results.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [model.scores(*document_features(data, offsets)) if model else np.full(last - first, 0.5)
-                     for first, last, data, offsets in texts.slices(batch["text"])]
-            scores = np.concatenate(found) if found else np.zeros(0)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
-                names=["doc_id", "score", "predicted"])
-
-    return texts.text_rows(documents, id_col, text_col).mapInArrow(run, "doc_id long, score double, predicted int")
+    rows = texts.text_rows(documents, id_col, text_col)
+    return (rows.select("doc_id", quality_score(model)("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def keep_good(documents: DataFrame, model: FactorizationMachine | None, threshold: float = 0.3,
+              text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that score at least ``threshold``."""
+    return documents.filter(quality_score(model)(F.coalesce(F.col(text_col), F.lit(""))) >= threshold)

@@ -104,6 +104,17 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[starts]) * backward[starts])
 
 
+def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes at every position."""
+    count = len(data) - length + 1
+    if count < 1:
+        return np.zeros(0, np.uint64)
+    forward, backward = _powers(1 << max(20, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * forward[:len(data)], out=sums[1:])
+    return mixed((sums[length:] - sums[:count]) * backward[:count])
+
+
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` consecutive words, in order."""
     if len(hashes) < length:

@@ -133,7 +133,7 @@ def _encode(path: str):
             for first, last, _, _ in texts.slices(batch["text"]):
                 for n, i, text in encode_texts(batch["text"].slice(first, last - first).to_pylist(), path):
                     counts.append(n)
-                    ids.append(np.array(i.split(" "), np.int32) if n else np.zeros(0, np.int32))
+                    ids.append(np.fromstring(i, np.int32, sep=" "))
                     decoded.append(text)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.list_(pa.int32())),
