@@ -305,23 +305,25 @@ def remove_repeated_strings(documents: DataFrame, id_col: str = "doc_id", text_c
     empty.  A null id comes after all others; repeated rows count as one
     document and get equal results.
     """
+    # both joins below read the same four columns, so Spark shuffles the texts once for the two;
+    # the first copy is picked by <=, as an equality would become a join key and need a shuffle of its own
     rows = texts.text_rows(documents, id_col, text_col).select(
-        "doc_id", F.expr("coalesce(doc_id, 9223372036854775807)").alias("order_id"),
-        F.xxhash64("text").alias("text_key"), F.octet_length("text").cast("long").alias("n_bytes"), "text")
+        "doc_id", F.xxhash64("text").alias("text_key"), F.octet_length("text").cast("long").alias("n_bytes"), "text")
     text = ["text_key", "n_bytes"]
-    firsts = rows.groupBy(*text).agg(F.min("order_id").alias("first_id"))
+    order_id = F.expr("coalesce(doc_id, 9223372036854775807)")
+    firsts = rows.groupBy(*text).agg(F.min(order_id).alias("first_id"))
     same_anchor = Window.partitionBy("anchor")
     anchors = (rows.filter(F.col("n_bytes") >= LENGTH).select(*text, "text")
                .mapInArrow(_anchors, "anchor long, text_key long, n_bytes long, twice boolean")
                .withColumn("shared", F.min("text_key").over(same_anchor) < F.max("text_key").over(same_anchor))
                .filter("shared OR twice").groupBy(*text).agg(F.collect_set("anchor").alias("anchors")))
-    stretches = (rows.join(firsts, text).filter("order_id = first_id").join(anchors, text)
-                 .select("order_id", *text, "text", "anchors")
+    stretches = (rows.join(firsts, text).filter(order_id <= F.col("first_id")).join(anchors, text)
+                 .select(order_id.alias("order_id"), *text, "text", "anchors")
                  .mapInArrow(_stretches, "anchor long, order_id long, text_key long, n_bytes long, start long, "
                                          "strings int, content binary"))
     spans = (stretches.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_compare, "text_key long, n_bytes long, start long, end long")
              .groupBy(*text).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     return (rows.join(firsts, text).join(spans, text, "left")
-            .select("doc_id", "text", (F.col("order_id") != F.col("first_id")).alias("is_copy"), "starts", "ends")
+            .select("doc_id", "text", (order_id != F.col("first_id")).alias("is_copy"), "starts", "ends")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
