@@ -2,7 +2,7 @@
 
 A band key usually costs several minhashes of its own.  Here two small
 collections of keys are computed per document and every pair of one key from
-each forms a table key: 14 + 14 keys stand for 196 tables, so the number of
+each forms a table key: 9 + 9 keys stand for 81 tables, so the number of
 minhashes grows with the square root of the number of tables.  Documents that
 share a table key form a family; inside families the links are confirmed on
 the full shingle sets, so the result holds no estimated similarity.
@@ -22,8 +22,8 @@ from aspectra.llm import texts
 from aspectra.llm.components import connected_components
 
 #: Keys in each of the two collections, and minhashes joined into one key.  At a
-#: similarity of 0.8 a pair shares no table key with a probability of 0.0001.
-KEYS, ROWS = 14, 3
+#: similarity of 0.8 a pair shares no table key with a probability of 0.0002.
+KEYS, ROWS = 9, 2
 #: Documents of one family compared in one task.
 BLOCK = 1024
 
@@ -168,8 +168,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     tables = (sides.select("doc_id", "right", F.explode("left").alias("l"))
               .select("doc_id", "l", F.explode("right").alias("r"))
               .select("doc_id", F.xxhash64("l", "r").alias("table_key"))).checkpoint()
-    hubs = tables.groupBy("table_key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("top")).filter("a < top")
-    edges = tables.join(hubs, "table_key").select("a", F.col("doc_id").alias("b")).filter("a < b").distinct()
+    # a document is tied to the smallest one it shares a key with; keys then tie those few, not all their documents
+    hubs = tables.groupBy("table_key").agg(F.min("doc_id").alias("hub"))
+    tied = tables.join(hubs, "table_key").groupBy("doc_id").agg(F.min("hub").alias("hub")).checkpoint()
+    met = tables.join(tied, "doc_id").select("table_key", "hub").distinct()
+    lowest = met.groupBy("table_key").agg(F.min("hub").alias("lowest"))
+    edges = (tied.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+             .unionByName(met.join(lowest, "table_key").select(F.col("lowest").alias("a"), F.col("hub").alias("b")))
+             .filter("a < b").distinct())
 
     families = connected_components(edges)
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
