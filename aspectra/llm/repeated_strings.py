@@ -217,6 +217,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = np.zeros(len(starts), bool)
             new[order[earliest]] = True
             sent = np.where(new, lengths, 0)
+            # without text there is nothing to compare, so such rows are dealt out evenly
+            anchors = np.where(new, anchors, texts.mixed(starts.astype(np.uint64) + text.astype(np.uint64) * mark).view(np.int64))
             content = data[_ranges(starts, sent)]
             bounds = np.append(0, np.cumsum(sent)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
