@@ -67,7 +67,10 @@ def _block_ranks(text: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes in order of at least their first ``LENGTH`` bytes, and the ranks of their 20-byte strings."""
+    """All suffixes in order of at least their first ``LENGTH`` bytes, and the ranks of their 20-byte strings.
+
+    A suffix shorter than that counts as followed by zero bytes.
+    """
     n = len(text)
     ranks, bits = _block_ranks(text)
     # a suffix is smaller than its successor if the next differing byte is larger; the last suffix is not
@@ -319,7 +322,8 @@ def remove_repeated_strings(documents: DataFrame, id_col: str = "doc_id", text_c
                .mapInArrow(_anchors, "anchor long, text_key long, n_bytes long, twice boolean")
                .withColumn("shared", F.min("text_key").over(same_anchor) < F.max("text_key").over(same_anchor))
                .filter("shared OR twice").groupBy(*text).agg(F.collect_set("anchor").alias("anchors")))
-    stretches = (rows.join(firsts, text).filter(order_id <= F.col("first_id")).join(anchors, text)
+    stretches = (rows.join(firsts, text).filter(order_id <= F.col("first_id"))
+                 .dropDuplicates(text).join(anchors, text)
                  .select(order_id.alias("order_id"), *text, "text", "anchors")
                  .mapInArrow(_stretches, "anchor long, order_id long, text_key long, n_bytes long, start long, "
                                          "strings int, content binary"))
