@@ -31,4 +31,4 @@ def sample_keys(df: DataFrame, key: str, n: int = 5000, seed: int = 0) -> DataFr
 def sample_n(df: DataFrame, key: str, n: int = 5000, seed: int = 0) -> DataFrame:
     """Every row of the ``n`` sampled keys (repeats and versions included)."""
     kept = sample_keys(df, key, n, seed)
-    return df.join(F.broadcast(kept), key, "left_semi")
+    return df.join(kept, key, "left_semi")

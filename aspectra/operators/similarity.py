@@ -1,15 +1,13 @@
 """Probe distances and term matches.
 
-Probes (topic words such as 'seafood' with a radius and a threshold) are a
-small reference table.  They are attached to every row as one size-checked
-array and expanded in-row, so pairing every sentence with every probe costs a
-narrow projection and no shuffle; the output is by definition one row per
-sentence and probe, linear in the sentence table.
+Probes are topic words such as 'seafood' with a radius and a threshold.  Every
+sentence is paired with every probe, as the output is by definition one row
+for each; Spark picks the join by the size of the probe table.
 
 Term confirmation ("does the sentence hold a word close to the probe?") is
 turned around: the terms whose dot product with a probe beats its threshold
 are found once, from the term table; each sentence's distinct words are then
-hash-joined to that (size-checked, broadcast) table and only the hits are
+joined to that table and only the hits are
 aggregated.
 """
 
@@ -19,12 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aspectra.functions import vectors as V
-from aspectra.functions.lookups import small_array
 from aspectra.functions.text import bigrams, tokens, words
 
-PROBE_MAX = 100_000
-TERM_MAX = 5_000_000
-
 
 def probe_table(topics: DataFrame, term_vectors: DataFrame) -> DataFrame:
     """Topic presets with the probe's term vector (double precision)."""
@@ -33,10 +27,8 @@ def probe_table(topics: DataFrame, term_vectors: DataFrame) -> DataFrame:
 
 
 def with_probes(df: DataFrame, probes: DataFrame) -> DataFrame:
-    """Pair every row with every probe (one row per row and probe)."""
-    arr = small_array(probes, F.struct(*probes.columns), PROBE_MAX, "probe table", order_by="probe")
-    return df.withColumn("__probes", arr).select(*df.columns, F.explode("__probes").alias("__p")) \
-        .select(*df.columns, "__p.*")
+    """Pair every row with every probe: the result is one row per row and probe."""
+    return df.join(probes)
 
 
 def add_distance(df: DataFrame, vec_col: str, probe_col: str = "pvec") -> DataFrame:
@@ -53,11 +45,6 @@ def matching_terms(probes: DataFrame, term_vectors: DataFrame) -> DataFrame:
         .select("term", "probe", "score")
 
 
-def checked_broadcast(table: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast hint for a table whose row count is checked first; larger tables are shuffled."""
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def token_terms(text_col: str) -> Column:
     """Lower-cased word and punctuation tokens."""
     return F.transform(tokens(text_col), F.lower)
@@ -77,14 +64,14 @@ def best_matches(df: DataFrame, id_cols: list[str], terms_col: str, matches: Dat
                  own_probe: str | None = None) -> DataFrame:
     """Per row and probe, the matching term with the highest score (ties: smaller term).
 
-    The row's distinct terms are exploded and hash-joined to the (size-checked,
-    broadcast) matching-term table; only hits are aggregated, with map-side
+    The row's distinct terms are exploded and joined to the
+    matching-term table; only hits are aggregated, with map-side
     partial aggregation.  With ``own_probe`` only hits of the row's own probe
     count.  Returns ``(*id_cols, probe, term, score)``.
     """
     cols = list(id_cols) + ([own_probe] if own_probe else [])
     exploded = df.select(*cols, F.explode(F.array_distinct(F.col(terms_col))).alias("term"))
-    hits = checked_broadcast(matches.select("term", "probe", "score"), TERM_MAX, "matching terms")
+    hits = matches.select("term", "probe", "score")
     if own_probe:
         joined = exploded.join(hits.withColumnRenamed("probe", own_probe), ["term", own_probe])
         keys = list(id_cols) + [own_probe]

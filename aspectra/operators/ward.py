@@ -69,6 +69,12 @@ def _cost_matrix(ca: np.ndarray, na: np.ndarray, cb: np.ndarray, nb: np.ndarray)
     return w
 
 
+def _settled(costs: np.ndarray) -> np.ndarray:
+    """Costs rounded to about 12 digits, so that equal costs compare equal whatever way they were computed."""
+    mantissa, exponent = np.frexp(costs)
+    return np.ldexp(np.rint(mantissa * 2.0**40), exponent - 40)
+
+
 def ward_local(ids: np.ndarray, ns: np.ndarray, cents: np.ndarray) -> list[tuple[int, int, int, float]]:
     """Complete Ward tree of at most a few thousand weighted clusters.
 
@@ -87,7 +93,7 @@ def ward_local(ids: np.ndarray, ns: np.ndarray, cents: np.ndarray) -> list[tuple
     if m < 2:
         return merges
     w = _cost_matrix(cents, ns, cents, ns)
-    w = 0.5 * (w + w.T)
+    w = _settled(0.5 * (w + w.T))
     np.fill_diagonal(w, np.inf)
     nn = np.argmin(w, axis=1)
     alive = np.ones(m, dtype=bool)
@@ -97,6 +103,8 @@ def ward_local(ids: np.ndarray, ns: np.ndarray, cents: np.ndarray) -> list[tuple
         act = idx[alive]
         partner = nn[act]
         recip = (nn[partner] == act) & (act < partner)
+        if not recip.any():
+            raise RuntimeError("no two clusters are each other's nearest; are there non-finite vectors?")
         left, right = act[recip], partner[recip]
         n_l, n_r = ns[left], ns[right]
         diff = cents[left] - cents[right]
@@ -115,13 +123,16 @@ def ward_local(ids: np.ndarray, ns: np.ndarray, cents: np.ndarray) -> list[tuple
         rows[:, ~alive] = np.inf
         block = rows[:, left]
         rows[:, left] = 0.5 * (block + block.T)
+        rows = _settled(rows)
         rows[np.arange(len(left)), left] = np.inf
         w[left, :] = rows
         w[:, left] = rows.T
         touched = np.zeros(m, dtype=bool)
         touched[left] = True
         touched[right] = True
-        redo = alive & (touched | touched[nn])
+        # a merged cluster comes no nearer to others, but it can draw level under a smaller name
+        level = (w[:, left] <= w[idx, nn][:, None]).any(axis=1)
+        redo = alive & (touched | touched[nn] | level)
         if redo.any():
             nn[redo] = np.argmin(w[redo], axis=1)
     return merges
@@ -177,12 +188,16 @@ def _local_group_fn(k: int):
 def _exact_cost(ca: np.ndarray, na: np.ndarray, cb: np.ndarray, nb: np.ndarray) -> np.ndarray:
     """Ward cost of row-aligned pairs from differences: the same bits whichever side comes first."""
     diff = ca - cb
-    return na * nb / (na + nb) * np.einsum("ij,ij->i", diff, diff)
+    return _settled(na * nb / (na + nb) * np.einsum("ij,ij->i", diff, diff))
+
+
+# Share of the squared norms by which a float32 squared distance can be off, with a wide margin.
+REL_WINDOW = 1e-5
 
 
-# Candidate window around each float32 minimum; far wider than float32 rounding of unit-scale costs.
-REL_WINDOW = 1e-4
-ABS_WINDOW = 1e-5
+def _window(own: np.ndarray, own_n: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How far a float32 cost of each cluster can lie above its true minimum; a weight is at most the own size."""
+    return 2 * REL_WINDOW * own_n * (np.einsum("ij,ij->i", own, own) + np.einsum("ij,ij->i", other, other).max())
 
 
 def _pick(w: np.ndarray, axis: int, ca, na, cb, nb, ids_other: np.ndarray):
@@ -195,12 +210,12 @@ def _pick(w: np.ndarray, axis: int, ca, na, cb, nb, ids_other: np.ndarray):
     """
     if axis == 1:
         best = w.min(axis=1)
-        rows, cols = np.nonzero(w <= (best + np.abs(best) * REL_WINDOW + ABS_WINDOW)[:, None])
+        rows, cols = np.nonzero(w <= (best + _window(ca, na, cb))[:, None])
         own, other = rows, cols
         exact = _exact_cost(ca[rows], na[rows], cb[cols], nb[cols])
     else:
         best = w.min(axis=0)
-        rows, cols = np.nonzero(w <= (best + np.abs(best) * REL_WINDOW + ABS_WINDOW)[None, :])
+        rows, cols = np.nonzero(w <= (best + _window(cb, nb, ca))[None, :])
         own, other = cols, rows
         exact = _exact_cost(ca[rows], na[rows], cb[cols], nb[cols])
     order = np.lexsort((ids_other[other], exact, own))
@@ -363,7 +378,8 @@ def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size:
     """
     spark = points.sparkSession
     base = f"{checkpoint_root(spark)}/aspectra/ward/{key}-k{k}"
-    if _read_or_none(spark, f"{base}/tree") is not None:
+    progress = _read_or_none(spark, f"{base}/progress")
+    if progress is not None and not progress.where(F.col("round") == FINISHED).isEmpty():
         return base
 
     def write_round(r: int, state: DataFrame, merges: DataFrame) -> None:
@@ -373,7 +389,6 @@ def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size:
     def read_state(r: int) -> DataFrame:
         return spark.read.parquet(f"{base}/rounds/round={r}/kind=state").select("grp", "cid", "n", "c")
 
-    progress = _read_or_none(spark, f"{base}/progress")
     if progress is None:
         if "n" in points.columns:
             # Already weighted clusters (for example micro-clusters): no duplicates to fold.
@@ -400,6 +415,8 @@ def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size:
         new_state, merges = _distributed_round(state, sizes, round_no + 1, block_size)
         write_round(round_no + 1, new_state, merges)
         round_no += 1
+        if spark.read.parquet(f"{base}/rounds/round={round_no}").where("kind = 'merge'").isEmpty():
+            raise RuntimeError(f"round {round_no} merged nothing; are there non-finite vectors?")
         log.info("ward round %d done in %.1fs", round_no, time.time() - t0)
 
     state = read_state(round_no)
@@ -412,9 +429,14 @@ def _run_rounds(points: DataFrame, key: str, k: int, local_max: int, block_size:
     local = spark.read.parquet(f"{base}/local")
     tree = pre.unionByName(local.where(F.col("kind") == "merge").select(*MERGE_COLUMNS))
     tree.write.mode("overwrite").parquet(f"{base}/tree")
+    spark.createDataFrame([(FINISHED,)], "round int").write.mode("append").parquet(f"{base}/progress")
     return base
 
 
+#: Recorded in ``progress`` once the tree is written whole.
+FINISHED = -1
+
+
 MERGE_COLUMNS = ["grp", "left_id", "right_id", "size", "height"]
 
 

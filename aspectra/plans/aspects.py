@@ -127,7 +127,7 @@ def sample_review_aspects(spark: SparkSession, tables_dir: str, n: int = 5000, s
     reviews = rel.category_reviews(read_table(spark, tables_dir, "reviews"),
                                    read_table(spark, tables_dir, "venues")).select("review_id")
     ids = reviews.distinct().orderBy(seeded_h32(seed, F.col("review_id")), F.col("review_id")).limit(n)
-    sv = read_table(spark, tables_dir, "sentence_vectors").join(F.broadcast(ids), "review_id", "left_semi")
+    sv = read_table(spark, tables_dir, "sentence_vectors").join(ids, "review_id", "left_semi")
     points = sentence_points(sv, F.size(term_vector(spark, tables_dir, FOOD_PROBE)))
     out = cluster_and_name(spark, tables_dir, points, F.lit("all"), f"sample_review_aspects:{n}:{seed}")
     return out.select(*OUTPUT_COLUMNS)

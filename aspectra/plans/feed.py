@@ -38,53 +38,22 @@ def latest_per_review(candidates: DataFrame) -> DataFrame:
         .select(*[F.col("r")[c].alias(c) for c in REVIEW_COLUMNS])
 
 
-def _overwrite_partitions(rows: DataFrame, table: str) -> None:
-    """Replace only the partitions present in ``rows``; all other partitions stay as they are."""
-    spark = rows.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set(key, before)
-    spark.catalog.refreshTable(table)
+def upsert_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the valid feed records of a folder into its exported reviews, by review_id.
 
-
-def upsert_review_feed(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
-    """Merge valid feed records into ``review_db.current_reviews`` by review_id.
-
-    The table starts as the exported reviews (latest version of each id) and
-    is partitioned by a hash bucket of review_id.  A merge reads and rewrites
-    only the buckets that the feed touches (dynamic partition overwrite), so
-    its cost follows the size of the feed, not of the table.  New reviews are
-    inserted and older versions replaced; merging is idempotent, so a re-run
-    with the same feed leaves the table unchanged.  Invalid lines are
+    The result is saved as ``review_db.current_reviews``: new reviews are
+    inserted and older versions replaced.  Every row of ``reviews`` and every
+    valid feed record is a candidate on every run, so a rerun changes nothing
+    and a run on another folder leaves no rows of the first.  Invalid lines are
     quarantined as in :func:`ingest_review_feed`.
     """
     ensure_database(spark, "review_db")
     parsed = fd.parse_feed(read_table(spark, tables_dir, "review_feed")).checkpoint(eager=True)
     save_table(fd.invalid_lines(parsed), QUARANTINE_TABLE)
-    bucket = F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int")
     feed = fd.valid_records(parsed).withColumn("from_feed", F.lit(True))
-
-    def as_table_rows(df: DataFrame) -> DataFrame:
-        return df.select(*REVIEW_COLUMNS).distinct() \
-            .withColumn("received_at", F.lit(None).cast("timestamp")).withColumn("from_feed", F.lit(False))
-
-    candidates = feed.select(*REVIEW_COLUMNS, "received_at", "from_feed")
-    if spark.catalog.tableExists(CURRENT_TABLE):
-        touched = feed.select(bucket.alias("bucket")).distinct()
-        current = spark.table(CURRENT_TABLE).join(F.broadcast(touched), "bucket", "left_semi")
-        merged = latest_per_review(as_table_rows(current).unionByName(candidates)).withColumn("bucket", bucket)
-        # Materialize before overwriting: the new rows must not depend on the partitions being replaced.
-        rows = merged.checkpoint(eager=True).select(*REVIEW_COLUMNS, "bucket")
-        _overwrite_partitions(rows, CURRENT_TABLE)
-    else:
-        base = as_table_rows(read_table(spark, tables_dir, "reviews"))
-        merged = latest_per_review(base.unionByName(candidates)).withColumn("bucket", bucket)
-        save_table(merged.select(*REVIEW_COLUMNS, "bucket"), CURRENT_TABLE, partition_by=["bucket"])
-    return spark.table(CURRENT_TABLE).select(*REVIEW_COLUMNS)
+    base = (read_table(spark, tables_dir, "reviews").select(*REVIEW_COLUMNS).distinct()
+            .withColumn("received_at", F.lit(None).cast("timestamp")).withColumn("from_feed", F.lit(False)))
+    return save_table(latest_per_review(base.unionByName(feed.select(*base.columns))), CURRENT_TABLE)
 
 
 # ---------------------------------------------------------------------------

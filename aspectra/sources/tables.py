@@ -28,6 +28,11 @@ def utc_timestamp(col: Column | str, spark: SparkSession) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), col).cast("timestamp")
 
 
+def utc_date(col: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(col) / 86400).cast("int"))
+
+
 def _with_instants(df: DataFrame, spark: SparkSession) -> DataFrame:
     cols = []
     for field in df.schema.fields:
