@@ -71,19 +71,27 @@ def _standard(statistics: np.ndarray, center: np.ndarray, spread: np.ndarray) ->
     return np.clip((statistics - center) / spread, -4, 4) / 2
 
 
-def train(rows: np.ndarray, statistics: np.ndarray, labels: np.ndarray, rank: int = 8,
+def train(buckets: np.ndarray, first: np.ndarray, statistics: np.ndarray, labels: np.ndarray, rank: int = 8,
           epochs: int = 30, seed: int = 0) -> FactorizationMachine:
-    """Fit by Adam on the logistic loss; ``rows`` holds each text's scaled word buckets."""
+    """Fit by Adam on the logistic loss.
+
+    The features are those of :func:`document_features`; they are spread out
+    for one batch of texts at a time, so little memory is needed.
+    """
     rng = np.random.default_rng(seed)
     center, spread = statistics.mean(0), statistics.std(0) + 1e-6
-    x = np.hstack([rows, _standard(statistics, center, spread)]).astype(np.float32)
-    size = x.shape[1]
+    extra, sizes = _standard(statistics, center, spread), np.diff(first)
+    size = BUCKETS + extra.shape[1]
     state = [np.zeros(1, np.float32), np.zeros(size, np.float32), rng.normal(0, 0.05, (size, rank)).astype(np.float32)]
     means, squares, step = [np.zeros_like(s) for s in state], [np.zeros_like(s) for s in state], 0
     for _ in range(epochs):
-        order = rng.permutation(len(x))
-        for batch in np.array_split(order, max(1, len(x) // 256)):
-            part, step = x[batch], step + 1
+        order = rng.permutation(len(labels))
+        for batch in np.array_split(order, max(1, len(labels) // 256)):
+            own, step = sizes[batch], step + 1
+            part = np.zeros((len(batch), size), np.float32)
+            at = np.repeat(first[batch] - np.cumsum(own) + own, own) + np.arange(own.sum())
+            part[np.repeat(np.arange(len(batch)), own), buckets[at]] = np.repeat(1 / np.sqrt(np.maximum(own, 1)), own)
+            part[:, BUCKETS:] = extra[batch]
             bias, weights, vectors = state
             summed = part @ vectors
             logit = bias + part @ weights + 0.5 * (summed**2 - (part**2) @ vectors**2).sum(1)
@@ -121,13 +129,13 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_col: str = "do
     ids = documents.select(F.col(id_col).alias("doc_id"))
     chosen = repeatable_sample(marked.join(ids, "doc_id", "left_semi"), sample_rows)
     found = (texts.text_rows(documents, id_col, text_col).join(F.broadcast(chosen), "doc_id")
-             .mapInArrow(_features, "label int, buckets array<short>, statistics array<double>").toPandas())
+             .mapInArrow(_features, "label int, buckets array<short>, statistics array<double>").toArrow())
     if not len(found):
         return None
-    rows = np.zeros((len(found), BUCKETS), np.float32)
-    for row, buckets in zip(rows, found["buckets"], strict=True):
-        row[np.asarray(buckets, np.int64)] = 1 / np.sqrt(max(1, len(buckets)))
-    return train(rows, np.stack(found["statistics"]), found["label"].to_numpy())
+    buckets, statistics = found["buckets"].combine_chunks(), found["statistics"].combine_chunks()
+    first = np.append(0, np.cumsum(buckets.value_lengths().to_numpy()))
+    return train(buckets.flatten().to_numpy(), first, statistics.flatten().to_numpy().reshape(len(found), -1),
+                 found["label"].to_numpy())
 
 
 def quality_score(model: FactorizationMachine | None):
