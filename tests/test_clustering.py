@@ -143,3 +143,8 @@ def test_linkages_equal_one_pair_at_a_time(method):
         ref = greedy_linkage(ids, x, method)
         assert sorted(round(m[3], 9) for m in mine) == sorted(round(r[3], 9) for r in ref)
         assert lk.cut_last(ids, mine, 2) == cut(ids, ref, 2)
+
+
+def test_cut_undoes_the_highest_merges():
+    merges = [(0, 1, 2, 5.0), (2, 3, 2, 1.0), (0, 2, 4, 6.0)]
+    assert lk.cut_last(np.arange(4), merges, 3) == {0: 0, 1: 1, 2: 2, 3: 2}
