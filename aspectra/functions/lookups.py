@@ -1,79 +1,24 @@
-"""Bounded lookups against small reference tables.
+"""Looking up every token of a text column in a reference table.
 
-The lexicon, the polarity list, the term vectors and the topic presets are
-fixed-size reference tables.  Rather than exploding every token into its own
-row, shuffling and regrouping, the reference table is turned into a single
-map value (an uncorrelated scalar subquery, computed once and shipped to every
-task) and looked up inside the row with higher-order functions.  That needs
-no shuffle of the big side at all.
-
-A map is only built after its row count is checked against ``max_entries``;
-beyond that bound :func:`lookup_array` switches to a shuffle join.
+Tokens are joined to the table, whatever its size; Spark broadcasts a small
+one by itself.  The work is done once per distinct text, so repeated texts
+cost nothing extra and rows need no key of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ENTRIES = 2_000_000
-
-
-class LookupTooLarge(ValueError):
-    """A reference table is over the size bound for an in-row map."""
-
-
-def checked_count(table: DataFrame, max_entries: int, what: str) -> int:
-    n = table.count()
-    if n > max_entries:
-        raise LookupTooLarge(f"{what} has {n} rows, over the bound of {max_entries}")
-    return n
-
-
-def small_map(table: DataFrame, key: str, value: str | Column,
-              max_entries: int = DEFAULT_MAX_ENTRIES, what: str = "lookup") -> Column:
-    """A ``map<key, value>`` column built from a size-checked table.
-
-    Keys must be unique and non-null; callers de-duplicate first.
-    """
-    checked_count(table, max_entries, what)
-    value_col = F.col(value) if isinstance(value, str) else value
-    return table.where(F.col(key).isNotNull()).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(key), value_col))).alias("m")).scalar()
-
+from aspectra.functions.text import tokens
 
-def small_array(table: DataFrame, value: Column, max_entries: int = DEFAULT_MAX_ENTRIES,
-                what: str = "lookup", order_by: str | None = None) -> Column:
-    """An ``array<value>`` column holding every row of a size-checked table."""
-    checked_count(table, max_entries, what)
-    if order_by:
-        # Sorted inside the subquery: lambdas may not wrap a scalar subquery.
-        agg = F.transform(F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("__k"), value.alias("__v")))),
-                          lambda s: s["__v"])
-    else:
-        agg = F.collect_list(value)
-    return table.agg(agg.alias("a")).scalar()
 
+def distinct_text_tokens(df: DataFrame, text_col: str) -> DataFrame:
+    """``(text_key, pos, token)`` for the tokens of every distinct text."""
+    texts = df.select(F.md5(text_col).alias("text_key"), F.col(text_col).alias("text")).distinct()
+    return texts.select("text_key", F.posexplode(tokens("text")).alias("pos", "token"))
 
-def lookup_array(df: DataFrame, array_col: str, out_col: str, table: DataFrame, key: str,
-                 value: str, id_cols: list[str], max_entries: int = DEFAULT_MAX_ENTRIES) -> DataFrame:
-    """Add ``out_col``: ``table[value]`` for each element of ``array_col``, null if absent.
 
-    Small tables go through an in-row map; large ones through an exploded
-    shuffle join regrouped by ``id_cols`` (which must identify a row).
-    """
-    n = table.count()
-    if n <= max_entries:
-        m = table.where(F.col(key).isNotNull()).agg(
-            F.map_from_entries(F.collect_list(F.struct(key, value))).alias("m")).scalar()
-        return (df.withColumn("__map", m)
-                .withColumn(out_col, F.transform(array_col, lambda t: F.try_element_at(F.col("__map"), t)))
-                .drop("__map"))
-    exploded = df.select(*id_cols, F.posexplode(array_col).alias("__pos", "__key"))
-    joined = exploded.join(table.select(F.col(key).alias("__key"), F.col(value).alias("__val")),
-                           "__key", "left")
-    regrouped = joined.groupBy(*id_cols).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("__pos", "__val"))),
-                    lambda s: s["__val"]).alias(out_col))
-    return df.join(regrouped, id_cols, "left").withColumn(
-        out_col, F.coalesce(F.col(out_col), F.array().cast(f"array<{table.schema[value].dataType.simpleString()}>")))
+def join_per_text(df: DataFrame, text_col: str, found: DataFrame) -> DataFrame:
+    """Add to every row what was found for its text; null where a text has no tokens."""
+    return df.withColumn("text_key", F.md5(text_col)).join(found, "text_key", "left").drop("text_key")

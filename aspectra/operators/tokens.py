@@ -1,9 +1,7 @@
 """Tokens, part-of-speech tags, lemmas and per-token features.
 
 Tags and lemmas come from a replaceable lexicon table ``(word, tag, lemma)``.
-The lexicon is a small reference table: it is checked for size, turned into
-two maps once, and every token is looked up inside its own row, so the
-sentence table is never exploded and regrouped just to attach tags.
+The tokens of every distinct text are joined to it once.
 """
 
 from __future__ import annotations
@@ -11,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aspectra.functions.lookups import LookupTooLarge, small_map
+from aspectra.functions.lookups import distinct_text_tokens, join_per_text
 from aspectra.functions.text import bigrams, shape, is_alpha, tokens, words
 
-LEXICON_MAX_WORDS = 2_000_000
-
 # Coarse (universal) tag of each fine Penn Treebank tag.
 UPOS = {
     "NN": "NOUN", "NNS": "NOUN",
@@ -44,55 +40,28 @@ def lexicon_words(lexicon: DataFrame) -> DataFrame:
     return lexicon.groupBy("word").agg(F.min("tag").alias("tag"), F.min_by("lemma", "tag").alias("lemma"))
 
 
-def lexicon_map(lexicon: DataFrame, max_words: int = LEXICON_MAX_WORDS) -> Column:
-    """Map word -> struct(tag, lemma), using each word's smallest tag (size-checked)."""
-    return small_map(lexicon_words(lexicon), "word", F.struct("tag", "lemma"), max_words, "lexicon")
-
-
-def annotate(df: DataFrame, text_col: str, lexicon: DataFrame, key_cols: list[str] | None = None,
-             max_words: int = LEXICON_MAX_WORDS) -> DataFrame:
+def annotate(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Add ``tokens``, ``tags`` and ``lemmas`` arrays for the text column.
 
     A token missing from the lexicon is tagged CD when it is all digits and NN
-    otherwise, and keeps its lower-cased form as lemma.  One map lookup per
-    token gives both tag and lemma.  A lexicon over ``max_words`` words is not
-    shipped as a map: given ``key_cols`` (a row key) the tokens are joined to
-    it instead, exploded and regrouped by key.
+    otherwise, and keeps its lower-cased form as lemma.  An empty text gets
+    empty arrays, a null text nulls.
     """
-    try:
-        lex = lexicon_map(lexicon, max_words)
-        entries = F.transform(tokens(text_col), lambda t: F.struct(
-            t.alias("token"), F.try_element_at(F.col("__lex"), F.lower(t)).alias("e")))
-        out = df.withColumn("__lex", lex).withColumn("__ent", entries).drop("__lex")
-    except LookupTooLarge:
-        if not key_cols:
-            raise
-        out = _annotate_by_join(df, text_col, lexicon, key_cols)
-    out = out.withColumn("__ann", F.transform("__ent", lambda x: F.struct(
-        x["token"].alias("token"),
-        F.coalesce(x["e"]["tag"], F.when(x["token"].rlike(r"^\p{Nd}+$"), F.lit("CD")).otherwise(F.lit("NN")))
-        .alias("tag"),
-        F.coalesce(x["e"]["lemma"], F.lower(x["token"])).alias("lemma"))))
-    return (out.withColumn("tokens", F.col("__ann.token")).withColumn("tags", F.col("__ann.tag"))
-            .withColumn("lemmas", F.col("__ann.lemma")).drop("__ann", "__ent"))
-
-
-def _annotate_by_join(df: DataFrame, text_col: str, lexicon: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Token entries through a shuffle join with the lexicon, regrouped in token order per row key."""
-    words = lexicon_words(lexicon).select(F.col("word").alias("__w"), F.struct("tag", "lemma").alias("e"))
-    exploded = df.select(*key_cols, F.posexplode(tokens(text_col)).alias("__pos", "token"))
-    joined = exploded.join(words, F.lower(exploded["token"]) == words["__w"], "left")
-    regrouped = joined.groupBy(*key_cols).agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("__pos", "token", "e"))),
-        lambda x: F.struct(x["token"].alias("token"), x["e"].alias("e"))).alias("__ent"))
-    empty = F.array().cast("array<struct<token:string,e:struct<tag:string,lemma:string>>>")
-    return df.join(regrouped, key_cols, "left").withColumn("__ent", F.coalesce("__ent", empty))
-
-
-def lemma_string(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "lemma",
-                 key_cols: list[str] | None = None) -> DataFrame:
+    entries = lexicon_words(lexicon).withColumnRenamed("word", "lower")
+    found = distinct_text_tokens(df, text_col).withColumn("lower", F.lower("token")).join(entries, "lower", "left")
+    guess = F.when(F.col("token").rlike(r"^\p{Nd}+$"), F.lit("CD")).otherwise(F.lit("NN"))
+    per_text = found.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct(
+        "pos", "token", F.coalesce("tag", guess).alias("tag"), F.coalesce("lemma", "lower").alias("lemma")))).alias("__ann"))
+    out = join_per_text(df, text_col, per_text)
+    for name, field in (("tokens", "token"), ("tags", "tag"), ("lemmas", "lemma")):
+        none = F.when(F.col(text_col).isNotNull(), F.array().cast("array<string>"))
+        out = out.withColumn(name, F.coalesce(F.col("__ann")[field], none))
+    return out.drop("__ann")
+
+
+def lemma_string(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "lemma") -> DataFrame:
     """Lower-cased lemmas joined by single spaces, punctuation included."""
-    return annotate(df, text_col, lexicon, key_cols).withColumn(out_col, F.array_join("lemmas", " ")) \
+    return annotate(df, text_col, lexicon).withColumn(out_col, F.array_join("lemmas", " ")) \
         .drop("tokens", "tags", "lemmas")
 
 

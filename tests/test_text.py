@@ -1,5 +1,6 @@
 """Sentence splitting, tokens, tags, lemmas, chunk grammars and sentiment on hand-built rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from aspectra.functions import text as tx
@@ -96,25 +97,20 @@ def test_sentiment_negation_and_empty(spark):
     assert out[3] == (None, 0)
 
 
-def test_oversized_lexicon_falls_back_to_a_join(spark):
-    df = spark.createDataFrame([(1, "We ordered waffles."), (2, "the Waffles 42"), (3, "")], "id int, s string")
-    small = {r["id"]: (r["tags"], r["lemmas"]) for r in tk.annotate(df, "s", _lexicon(spark)).collect()}
-    joined = {r["id"]: (r["tags"], r["lemmas"]) for r in
-              tk.annotate(df, "s", _lexicon(spark), key_cols=["id"], max_words=1).collect()}
-    assert small == joined
-    assert joined[2] == (["DT", "NNS", "CD"], ["the", "waffle", "42"])
-
-
-def test_oversized_polarity_list_falls_back_to_a_join(spark):
-    polarity = spark.createDataFrame(
-        [("fresh", 0.36, False), ("rude", -0.4, False), ("wasn't", None, True), ("not", None, True)],
-        "word string, score double, negates boolean")
-    df = spark.createDataFrame([(1, "The soup wasn't fresh."), (2, "Rude and not rude"), (3, "Nothing here"),
-                                (4, "")], "id int, s string")
-    by_map = {r["id"]: (r["score"], r["n_hits"]) for r in score_text(df, "s", polarity).collect()}
-    by_join = {r["id"]: (r["score"], r["n_hits"]) for r in
-               score_text(df, "s", polarity, key_cols=["id"], max_words=1).collect()}
-    assert by_map.keys() == by_join.keys()
-    for k, (score, hits) in by_map.items():
-        assert hits == by_join[k][1]
-        assert (score is None and by_join[k][0] is None) or abs(score - by_join[k][0]) < 1e-12
+def test_repeated_empty_and_null_texts_are_annotated(spark):
+    df = spark.createDataFrame([(1, "We ordered waffles."), (2, "the Waffles 42"), (2, "the Waffles 42"), (3, ""), (4, None)],
+                               "id int, s string")
+    rows = tk.annotate(df, "s", _lexicon(spark)).collect()
+    found = {r["id"]: (r["tokens"], r["tags"], r["lemmas"]) for r in rows}
+    assert len(rows) == 5
+    assert found[2] == (["the", "Waffles", "42"], ["DT", "NNS", "CD"], ["the", "waffle", "42"])
+    assert found[3] == ([], [], []) and found[4] == (None, None, None)
+
+
+def test_sentiment_of_repeated_rows_and_repeated_polarity_entries(spark):
+    entries = [("fresh", 0.36, False), ("rude", -0.4, False), ("wasn't", None, True), ("not", None, True)]
+    polarity = spark.createDataFrame(entries * 2, "word string, score double, negates boolean")
+    df = spark.createDataFrame([(1, "The soup wasn't fresh."), (1, "The soup wasn't fresh."), (2, "Fresh, not rude"),
+                                (3, "Nothing here"), (4, ""), (5, None)], "id int, s string")
+    found = sorted((r["id"], r["score"], r["n_hits"]) for r in score_text(df, "s", polarity).collect())
+    assert found == [(1, -0.36, 1), (1, -0.36, 1), (2, pytest.approx(0.38), 2), (3, None, 0), (4, None, 0), (5, None, None)]
