@@ -7,15 +7,14 @@ bottom-up with Ward linkage into aspects, mines noun and dish phrases, runs
 two-stage topic search and rolls sentence sentiment up into ratings.
 
 Every step is a DataFrame transformation that runs on the executors over the
-whole input; nothing is collected to the driver except small, size-checked
-reference tables (lexicon, polarity list, probe vectors).
+whole input, joins with the lexicon and the polarity list included.
 
 Layout:
 
 * ``aspectra.sources``   - declared schemas, table readers and writers, the raw
   review feed parser.
 * ``aspectra.functions`` - Column expressions: text splitting, hashing, vector
-  arithmetic and bounded lookups.
+  arithmetic and token lookups.
 * ``aspectra.operators`` - reusable DataFrame operators (relational, text,
   similarity, clustering, sentiment, models).
 * ``aspectra.plans``     - end-to-end jobs that read a folder of tables and
