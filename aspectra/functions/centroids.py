@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aspectra.functions.vectors import as_double
+
 
 def group_mean_vectors(df: DataFrame, keys: list[str], vec_col: str, out_col: str = "centroid",
                        count_col: str | None = "n") -> DataFrame:
     """Element-wise mean (double precision) of a vector column per group.
 
-    Elements are exploded and averaged with partial aggregation, so each task
-    sends one running sum per group and element, never the rows themselves.
+    All vectors of a group have one length.  Each task sends one running mean
+    per group, never the rows themselves.
     """
-    elems = df.select(*keys, F.posexplode(vec_col).alias("__i", "__x"))
-    means = elems.groupBy(*keys, "__i").agg(F.avg(F.col("__x").cast("double")).alias("__m"))
-    out = means.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("__i", "__m"))), lambda s: s["__m"]).alias(out_col))
-    if count_col:
-        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-        out = out.join(counts, keys)
-    return out
+    counts = [F.count(F.lit(1)).alias(count_col)] if count_col else []
+    mean = vector_to_array(Summarizer.mean(array_to_vector(as_double(vec_col)))).alias(out_col)
+    return df.groupBy(*keys).agg(mean, *counts)

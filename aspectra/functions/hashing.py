@@ -8,7 +8,7 @@ lost executor recomputes a partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TWO_32 = 4294967296
@@ -33,3 +33,9 @@ def in_fraction(seed: int, key: Column | str, fraction: float) -> Column:
 def in_holdout(key: Column | str, share: float = 0.2, seed: int = 0) -> Column:
     """Hold-out membership: ``h(seed:key) >= (1 - share) * 2^32``."""
     return seeded_h32(seed, key) >= F.lit((1.0 - share) * TWO_32)
+
+
+def fingerprint(df: DataFrame, *cols: Column | str) -> str:
+    """A name for the rows of ``df``, whatever their order: their count and two sums of 64-bit hashes."""
+    sums = [F.sum(F.xxhash64(*cols, F.lit(salt)).cast("decimal(20,0)")) for salt in (0, 1)]
+    return ":".join(str(value) for value in df.agg(F.count(F.lit(1)), *sums).head())

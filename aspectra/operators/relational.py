@@ -17,39 +17,6 @@ from aspectra.sources.schemas import REVIEW_COLUMNS
 RESTAURANT_MARKER = "Restaurant"
 
 
-def select_columns(df: DataFrame, columns: list[str] | str) -> DataFrame:
-    """Keep the named columns; ``"*"`` keeps all."""
-    if columns == "*" or columns == ["*"]:
-        return df
-    return df.select(*([columns] if isinstance(columns, str) else columns))
-
-
-def drop_columns(df: DataFrame, *columns: str) -> DataFrame:
-    return df.drop(*columns)
-
-
-def filter_expr(df: DataFrame, predicate: str) -> DataFrame:
-    """Filter by a SQL predicate such as ``categories LIKE '%Restaurant%'``."""
-    return df.where(F.expr(predicate))
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    return df.where(F.col(column) == F.lit(value))
-
-
-def join_on(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on shared column names; Spark picks broadcast or shuffle joins."""
-    return left.join(right, on, how)
-
-
-def group_count(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def row_count(df: DataFrame, name: str = "n") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def restaurant_venues(venues: DataFrame, marker: str = RESTAURANT_MARKER) -> DataFrame:
     """Businesses whose categories string contains ``marker`` (case-sensitive).
 
@@ -69,11 +36,6 @@ def category_reviews(reviews: DataFrame, venues: DataFrame, marker: str = RESTAU
     return reviews.join(biz, "business_id", "inner").select(*REVIEW_COLUMNS, *venue_cols)
 
 
-def rank_groups(counts: DataFrame, key: str, count_col: str = "n") -> DataFrame:
-    """Order groups by descending count, ties by ascending key."""
-    return counts.orderBy(F.col(count_col).desc(), F.col(key).asc())
-
-
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Dense 1-based positions in a total order, computed without one-task windows.
@@ -181,7 +143,7 @@ def quality_report(reviews: DataFrame, venues: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
     distinct_rows = reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     versions = distinct_rows.groupBy("review_id").agg(F.count(F.lit(1)).alias("versions"))
-    n_distinct = distinct_rows.agg(F.count(F.lit(1))).scalar()
+    n_distinct = F.coalesce(versions.agg(F.sum("versions")).scalar(), F.lit(0))
     n_edits = versions.agg(F.sum(F.col("versions") - 1)).scalar()
     checks = ["null_text", "blank_text", "null_stars", "stars_out_of_range", "unknown_business"]
     return row_checks.select(F.inline(F.array(
@@ -202,11 +164,6 @@ def duplicate_texts(latest: DataFrame) -> DataFrame:
             .where(F.col("n_reviews") >= 2))
 
 
-def rows_in_cluster(df: DataFrame, labels: DataFrame, keys: list[str], cluster, cluster_col: str = "cluster") -> DataFrame:
-    """Rows of ``df`` whose label (joined on ``keys``, never on row position) is ``cluster``."""
-    return df.join(labels.where(F.col(cluster_col) == F.lit(cluster)).select(*keys), keys, "left_semi")
-
-
 def describe_flag(df: DataFrame, flag_col: str) -> DataFrame:
     """count, distinct values, commonest value (ties to false) and its frequency of a boolean column."""
     f = F.col(flag_col)
@@ -217,8 +174,3 @@ def describe_flag(df: DataFrame, flag_col: str) -> DataFrame:
         ((F.col("__t") > 0).cast("long") + (F.col("__f") > 0).cast("long")).alias("unique"),
         F.when(F.col("count") == 0, F.lit(None).cast("boolean")).otherwise(F.col("__t") > F.col("__f")).alias("top"),
         F.greatest("__t", "__f").cast("long").alias("freq"))
-
-
-def distinct_terms(df: DataFrame, terms_col: str, out_col: str = "term") -> DataFrame:
-    """Case-sensitive vocabulary of an array column: one row per distinct element."""
-    return df.select(F.explode(terms_col).alias(out_col)).where(F.col(out_col).isNotNull()).distinct()

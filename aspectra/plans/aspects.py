@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aspectra.functions import vectors as V
 from aspectra.functions.centroids import group_mean_vectors
-from aspectra.functions.hashing import in_fraction, seeded_h32
+from aspectra.functions.hashing import fingerprint, in_fraction, seeded_h32
 from aspectra.functions.text import word_count
 from aspectra.operators import relational as rel
 from aspectra.operators.sentences import MIN_WORDS
@@ -56,11 +56,6 @@ def restaurant_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentence_points(sv, F.size(term_vector(spark, tables_dir, FOOD_PROBE)))
 
 
-def _fingerprint(points: DataFrame, group: Column) -> str:
-    row = points.agg(F.count(F.lit(1)), F.sum(F.xxhash64(group, "vec_id", "vector") % 1000003)).head()
-    return f"{row[0]}:{row[1]}"
-
-
 def cluster_and_name(spark: SparkSession, tables_dir: str, points: DataFrame, group: Column,
                      name: str, k: int = 2, local_max: int = LOCAL_MAX,
                      block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -71,7 +66,7 @@ def cluster_and_name(spark: SparkSession, tables_dir: str, points: DataFrame, gr
     columns plus ``grp``, ``cluster`` and ``aspect``.
     """
     points = points.withColumn("grp", group.cast("string")).checkpoint(eager=True)
-    key = run_key(name, tables_dir, k, local_max, block_size, _fingerprint(points, F.col("grp")))
+    key = run_key(name, tables_dir, k, local_max, block_size, fingerprint(points, "grp", "vec_id", "vector"))
     labels = ward_labels(points.select("grp", F.col("vec_id").alias("id"), F.col("vector").alias("v")),
                          k, key, local_max, block_size)
     labelled = points.join(labels.withColumnRenamed("id", "vec_id"), ["grp", "vec_id"])

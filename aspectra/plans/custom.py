@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectra.operators.udfs import map_text_to_array
+from aspectra.operators.udfs import map_text, map_text_to_array
 from aspectra.sources.tables import read_table
 
 _BOUNDARY = re.compile(r"(?<=[.!?])\s+")
@@ -22,3 +22,15 @@ def apply_user_text_function(spark: SparkSession, tables_dir: str, fn=simple_sen
     """Apply ``fn`` (by default a simple sentence splitter) to every review text."""
     reviews = read_table(spark, tables_dir, "reviews").select("review_id", "business_id", input_col)
     return map_text_to_array(reviews, fn, input_col, output_col)
+
+
+def lower_words(text: str) -> str:
+    """An example text-to-text function: lower-cased words joined by single spaces."""
+    return " ".join(text.lower().split())
+
+
+def map_user_text(spark: SparkSession, tables_dir: str, fn=lower_words, input_col: str = "text",
+                  output_col: str = "result") -> DataFrame:
+    """Apply ``fn``, such as a lemmatizer, to every review text; a null text stays null."""
+    reviews = read_table(spark, tables_dir, "reviews").select("review_id", "date", input_col)
+    return map_text(reviews, fn, input_col, output_col)

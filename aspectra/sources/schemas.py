@@ -56,6 +56,10 @@ SENTENCE_VECTORS = T.StructType([
     T.StructField("vector", T.ArrayType(T.FloatType())),
 ])
 
+UPDATE_VECTORS = T.StructType([
+    *SENTENCE_VECTORS.fields[:3], T.StructField("version_date", T.TimestampNTZType()), *SENTENCE_VECTORS.fields[3:],
+])
+
 SENTENCE_LABELS = T.StructType([
     T.StructField("review_id", T.StringType()),
     T.StructField("sentence", T.StringType()),
@@ -107,6 +111,7 @@ TABLES = {
     "reviews": REVIEWS,
     "review_feed": REVIEW_FEED,
     "sentence_vectors": SENTENCE_VECTORS,
+    "update_vectors": UPDATE_VECTORS,
     "sentence_labels": SENTENCE_LABELS,
     "term_vectors": TERM_VECTORS,
     "lexicon": LEXICON,

@@ -54,18 +54,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return _with_instants(df, spark)
 
 
-def read_json_lines(spark: SparkSession, uri: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read line-delimited JSON.
-
-    Pass a schema in production: inference scans the data once more and lets a
-    stray value change a column's type.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(uri)
-
-
 def ensure_database(spark: SparkSession, database: str, drop_first: bool = False) -> None:
     """Create a database if it is missing; dropping it first is opt-in.
 
@@ -104,27 +92,11 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return spark.table(name)
 
 
-def list_databases(spark: SparkSession) -> DataFrame:
-    """The databases of the catalog, as ``SHOW DATABASES`` lists them."""
-    return spark.sql("SHOW DATABASES")
-
-
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """The tables of a database, as ``SHOW TABLES`` lists them."""
     return spark.sql(f"SHOW TABLES IN `{database}`")
 
 
-def run_sql(spark: SparkSession, statement: str, args: dict | None = None) -> DataFrame:
-    """Run SQL over registered tables; errors propagate to the caller."""
-    return spark.sql(statement, args=args) if args else spark.sql(statement)
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a DataFrame to a Parquet folder and return a reader of the files."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy row-local work at least one partition per core.
 
