@@ -63,19 +63,28 @@ class TrieEncoder:
         self._apart[left, right] = apart
         return apart
 
-    def _last(self, word: str, end: int, ending: str, states: list[tuple[int, int] | None]) -> tuple[int, int]:
-        """The last token of ``word[:end]`` and where it starts; states of shorter prefixes are filled in on need."""
-        ids = self.vocabulary.ids
-        for start in range(max(0, end - self._longest), end):
-            token = ids.get(word[start:end] + ending)
-            if token is not None:
-                if not start:
-                    return token, 0
-                if states[start] is None:
-                    states[start] = self._last(word, start, "", states)
-                if self._stay_apart(states[start][0], token):
-                    return token, start
-        raise ValueError(f"no token of the vocabulary ends {word!r}")
+    def _last(self, word: str, states: list[tuple[int, int] | None]) -> tuple[int, int]:
+        """The last token of a word and where it starts; states of its prefixes are filled in on need."""
+        ids, longest = self.vocabulary.ids, self._longest
+        # prefixes still to be worked out, each needed by the one before it, and the start to go on from
+        waiting = [(len(word), max(0, len(word) - longest))]
+        while True:
+            end, first = waiting.pop()
+            ending = self.vocabulary.end_mark if end == len(word) else ""
+            for start in range(first, end):
+                token = ids.get(word[start:end] + ending)
+                if token is None:
+                    continue
+                if start and states[start] is None:
+                    waiting += (end, start), (start, max(0, start - longest))
+                    break
+                if not start or self._stay_apart(states[start][0], token):
+                    if not waiting:
+                        return token, start
+                    states[end] = token, start
+                    break
+            else:
+                raise ValueError(f"no token of the vocabulary ends {word!r}")
 
     def encode(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
         """Each word with its token ids, in sorted order."""
@@ -87,7 +96,7 @@ class TrieEncoder:
                     break
                 shared += 1
             states[shared + 1:] = [None] * (len(word) - shared)
-            token, start = self._last(word, len(word), self.vocabulary.end_mark, states)
+            token, start = self._last(word, states)
             found = [token]
             while start:
                 token, start = states[start]

@@ -27,6 +27,16 @@ def test_counts_ids_and_decoded_text_equal_the_library(texts):
         (len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)) for ids in expected]
 
 
+def test_words_of_thousands_of_tokens():
+    """Endless words, made up for the test."""
+    rng = random.Random(6)
+    long = ["".join(rng.choice("acgt") for _ in range(5_000)), "a" * 20_000, "=" * 50_000, "汉" * 3_000]
+    library = Tokenizer.from_file(PATH)
+    for text, (count, ids, _) in zip(long, encode_texts(long, PATH), strict=True):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert count == len(expected) > 1_000 and ids == " ".join(map(str, expected))
+
+
 def test_tables(documents, no_documents, rows):
     library = Tokenizer.from_file(PATH)
     counts = token_counts(documents, PATH, limit=100).collect()
