@@ -3,7 +3,9 @@
 Every paragraph passes points for its length and its commas to the elements
 around it, fewer the further away.  An element's points are discounted by the
 share of its text that stands in links.  The best element and those beside it
-that score well hold the article.
+that score well hold the article.  Where the page does not mark its article,
+headings, paragraphs and short sections beside it belong to it too if they read
+as text and hold few links.
 """
 
 from __future__ import annotations
@@ -39,9 +41,17 @@ _UNWANTED_ROLE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disqus|footer|gdpr|header|"
     r"login|masthead|menu|modal|nav\w*|newsletter|notices?|notification|pager|pagination|popup|promo\w*|related|"
     r"repl(?:y|ies)|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Names that tell how an element is laid out, such as ``has-sidebar``, not what it is.
+_LAYOUT = re.compile(
+    r"(?:^|[_-])(?:has|with|without|hide|(?:no|content|layout)(?=[_-]+(?:\w+[_-]+)?sidebar))[_-]|"
+    r"^comments?[_-](?:open|closed)$", re.I)
 
 #: Beside the best element, one with this share of its points is kept too.
 SIBLING_SHARE = 0.2
+#: Text with a larger share in links is no part of an article by itself.
+LINKED_SHARE = 0.25
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_SENTENCE_END = tuple(".!?…:;\"'”’»)。！？")
 
 
 class _Page:
@@ -81,7 +91,8 @@ class _Page:
         unwanted = self.unwanted[self._stack[-1]] or tag in UNWANTED
         if attributes and not unwanted and tag not in ("html", "body"):
             unwanted = bool(_HIDDEN.search(attributes)) or tag not in ("article", "main") and any(
-                _UNWANTED_ROLE.search("".join(role)) for role in _ROLE.findall(attributes))
+                _UNWANTED_ROLE.search(name) and not _LAYOUT.search(name)
+                for role in _ROLE.findall(attributes) for name in "".join(role).split())
         self.tags.append(tag)
         self.parents.append(self._stack[-1])
         self.unwanted.append(unwanted)
@@ -134,7 +145,12 @@ def main_text(html: str) -> str:
     page = _Page(html)
     n = len(page.tags)
     points, length, linked = [0.0] * n, [0] * n, [0] * n
+    # whether an element holds prose, and how much of its text belongs to an article by itself
+    prose, readable = [False] * n, [0] * n
     for element, text, links in page.blocks:
+        if links <= LINKED_SHARE * len(text) and (page.tags[element] in PARAGRAPHS or text.endswith(_SENTENCE_END)):
+            prose[element] |= page.tags[element] not in HEADINGS
+            readable[element] += len(text)
         length[element] += len(text)
         linked[element] += links
         worth = 1 + text.count(",") + min(len(text) / 100, 3)
@@ -144,9 +160,15 @@ def main_text(html: str) -> str:
                 break
             points[at] += worth * share
             at = page.parents[at]
+    reads = [False] * n
     for element in range(n - 1, 0, -1):
-        length[page.parents[element]] += length[element]
-        linked[page.parents[element]] += linked[element]
+        parent = page.parents[element]
+        reads[element] = (linked[element] <= LINKED_SHARE * length[element]
+                          and (prose[element] or page.tags[element] in HEADINGS and length[element] > 0))
+        length[parent] += length[element]
+        linked[parent] += linked[element]
+        prose[parent] |= prose[element]
+        readable[parent] += length[element] if reads[element] else 0
     scores = [p * (1 - links / chars) if chars else 0.0 for p, links, chars in zip(points, linked, length, strict=True)]
     best = max(range(n), key=scores.__getitem__)
     if not page.blocks:
@@ -154,17 +176,25 @@ def main_text(html: str) -> str:
     above = best
     while above >= 0 and page.tags[above] not in ("article", "main"):
         above = page.parents[above]
-    if above >= 0:
+    marked = above >= 0
+    if marked:
         best = above
+    else:  # an element belongs to the article as a whole if all beside the best one does
+        while best and readable[page.parents[best]] + (0 if reads[best] else length[best]) == length[page.parents[best]]:
+            best = page.parents[best]
     kept = [False] * n
     beside = page.parents[best]
     for element in range(n):
         parent = page.parents[element]
         kept[element] = (element == best or parent >= 0 and kept[parent]
-                         or best and parent == beside and scores[element] > SIBLING_SHARE * max(scores[best], 1))
+                         or best and parent == beside and (
+                             scores[element] > SIBLING_SHARE * max(scores[best], 1) or not marked and reads[element]))
         menu = page.tags[element] in ("ul", "ol", "div", "table") and linked[element] > 0.8 * length[element] > 0
         kept[element] &= not menu or element == best
-    return "\n\n".join(text for element, text, _ in page.blocks if kept[element])
+    return "\n\n".join(
+        text for element, text, links in page.blocks
+        if kept[element] or not marked and element == beside and links <= LINKED_SHARE * len(text)
+        and text.endswith(_SENTENCE_END))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
