@@ -1,8 +1,8 @@
 """Personal data in text: fixed patterns, and identifiers found by their context.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-They also serve as seeds: the labels that stand before them ("contact:") form a
-graph with all identifier-like strings they introduce.  Trust flows through the graph a
+They also serve as seeds: the labels and phrases that stand before them
+("contact:", "call me at") form a graph with all identifier-like strings they introduce.  Trust flows through the graph a
 few rounds, and a context that mostly introduces trusted strings marks the
 others too.  Everything is DataFrame work: no Python runs on the executors.
 """
@@ -30,6 +30,8 @@ IDENTIFIER = r"(?<![^\s])(?=[^\s]{6,80}(?![^\s]))[^\s0-9]*+[0-9](?:[^\s0-9]*+[0-
 
 #: What can introduce one: a word with a colon, an equals sign or the like after it.
 LABEL = r"([\p{L}\p{N}_-]+\s*[:=#])\s*$"
+#: Or the last two or three words without punctuation.
+PHRASE = r"(?<![\p{L}\p{N}])(\p{L}+(?:\s+\p{L}+){1,2})\s+$"
 
 ROUNDS = 3
 #: A context is trusted with at least this many different trusted strings and this share of trust.
@@ -111,10 +113,13 @@ def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     scanned = scan(documents, id_col, text_col).checkpoint()
     overlap = " OR ".join(f"exists({k}, x -> x.start < m.end AND m.start < x.end)" for k in KINDS)
-    mentions = (scanned.filter("size(identifiers) > 0")
-                .select("row_key", *KINDS, F.explode("identifiers").alias("m"))
-                .select("row_key", "m.start", "m.end", "m.value", F.expr(overlap).alias("seed"),
-                        F.lower(F.regexp_extract("m.before", LABEL, 1)).alias("context"))
+    label, phrase = (F.regexp_extract("m.before", pattern, 1) for pattern in (LABEL, PHRASE))
+    mentions = (scanned.select("row_key", F.explode(F.expr(f"""concat(
+                    transform(concat({', '.join(KINDS)}), m -> struct(m, true AS seed)),
+                    transform(filter(identifiers, m -> NOT ({overlap})), m -> struct(m, false AS seed)))""")).alias("mention"))
+                .select("row_key", "mention.*")
+                .select("row_key", "m.start", "m.end", "m.value", "seed",
+                        F.regexp_replace(F.lower(F.when(label != "", label).otherwise(phrase)), r"\s+", " ").alias("context"))
                 .filter("context != ''"))
     found = (mentions.filter("NOT seed").join(trusted_contexts(mentions), "context")
              .groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("id")))
