@@ -5,7 +5,9 @@ Only text that can repeat is looked at closely.  A string's anchor is the
 smallest hash among its 32-byte substrings, so equal strings have equal
 anchors wherever they stand.  Anchors met in one place only are dropped; the
 stretches of text under the others are brought together by anchor and sorted
-into a suffix array, where equal strings are neighbours.
+into a suffix array, where equal strings are neighbours.  An anchor of very many
+texts is dealt out in parts with an array each; the first place of every string
+in each part is then compared by the string's hash.
 
 The array is built in two stages: only suffixes smaller than their successor
 are sorted directly; scanning the buckets of first bytes in order then places
@@ -26,8 +28,10 @@ from pyspark.sql.window import Window
 from aspectra.llm import texts
 
 LENGTH, GRAM = 100, 32
-#: Bytes of text under one suffix array; a single anchor's text may exceed it.
+#: Bytes of text under one suffix array; the text of one anchor or part may exceed it.
 ARRAY_BYTES = 1 << 20
+#: An anchor that more texts share is dealt out in parts of about so many.
+PART_TEXTS = 20_000
 
 
 def _ranked(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,12 +212,17 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, data, offsets in texts.slices(batch["text"], 2 << 20):
             anchors, text, starts, counts = anchor_runs(data, offsets)
             own = lists.slice(first, last - first)
-            wanted = own.flatten().to_numpy()
+            wanted, parts = (own.flatten().field(c).to_numpy() for c in ("anchor", "parts"))
             owner = np.repeat(np.arange(last - first), own.value_lengths().to_numpy())
             mark = np.uint64(0x9FB21C651E98DF25)
-            keep = np.isin(anchors.view(np.uint64) + text.astype(np.uint64) * mark,
-                           wanted.view(np.uint64) + owner.astype(np.uint64) * mark)
-            anchors, text, starts, counts = anchors[keep], text[keep], starts[keep], counts[keep]
+            sought = wanted.view(np.uint64) + owner.astype(np.uint64) * mark
+            met = anchors.view(np.uint64) + text.astype(np.uint64) * mark
+            keep = np.isin(met, sought)
+            anchors, text, starts, counts, met = anchors[keep], text[keep], starts[keep], counts[keep], met[keep]
+            by_key = np.argsort(sought)
+            parts = parts[by_key[np.searchsorted(sought, met, sorter=by_key)]].astype(np.uint64)
+            part = texts.mixed(keys[0][text + first].view(np.uint64) + starts.astype(np.uint64)) % np.maximum(parts, 1)
+            anchors = np.where(parts > 1, texts.mixed(anchors.view(np.uint64) + part * mark).view(np.int64), anchors)
             lengths = counts + LENGTH - 1
             order = np.lexsort((starts, doc_ids[text + first]))
             _, earliest = np.unique(texts.range_hashes(data, starts, starts + lengths)[order], return_index=True)
@@ -227,12 +236,17 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors), pa.array(doc_ids[text + first]), *(pa.array(k[text + first]) for k in keys),
                  pa.array((starts - offsets[text]).astype(np.int64)), pa.array(counts.astype(np.int32)),
-                 pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(content)])],
-                names=["anchor", "order_id", "text_key", "n_bytes", "start", "strings", "content"])
+                 pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(content)]),
+                 pa.array(parts > 1)],
+                names=["anchor", "order_id", "text_key", "n_bytes", "start", "strings", "content", "in_parts"])
 
 
 def _removed(rows: pa.Table) -> pa.RecordBatch:
-    """The byte ranges to remove, from all stretches of some anchors."""
+    """The byte ranges to remove, from all stretches of some anchors.
+
+    Of an anchor in parts, the first place of a string in this part comes with
+    the string's hash: it is removed only if another part has an earlier one.
+    """
     owners, begins, counts = (rows[c].to_numpy() for c in ("order_id", "start", "strings"))
     text, bounds = texts.byte_buffer(rows["content"].combine_chunks())
     sent = np.diff(bounds) > 0
@@ -249,9 +263,16 @@ def _removed(rows: pa.Table) -> pa.RecordBatch:
     other = np.append(True, row[1:] != row[:-1])
     first = np.flatnonzero(repeated & (other | np.append(True, ~repeated[:-1])))
     last = np.flatnonzero(repeated & (np.append(other[1:], True) | np.append(~repeated[1:], True)))
+    open_places = np.flatnonzero(~repeated & rows["in_parts"].to_numpy()[row])
+    at = bounds[row[open_places]] + place[open_places] - begins[row[open_places]]
+    hashes = texts.range_hashes(text, at, at + LENGTH).view(np.int64)
+    first, last = np.append(first, open_places), np.append(last, open_places)
+    settled = np.arange(len(first)) < len(first) - len(open_places)
     return pa.RecordBatch.from_arrays(
-        [pa.array(rows["text_key"].to_numpy()[row[first]]), pa.array(rows["n_bytes"].to_numpy()[row[first]]),
-         pa.array(place[first]), pa.array(place[last] + LENGTH)], names=["text_key", "n_bytes", "start", "end"])
+        [*(pa.array(rows[c].to_numpy()[row[first]]) for c in ("text_key", "n_bytes")),
+         pa.array(place[first]), pa.array(place[last] + LENGTH), pa.array(owners[row[first]]),
+         pa.array(np.append(np.zeros(settled.sum(), np.int64), hashes), mask=settled)],
+        names=["text_key", "n_bytes", "start", "end", "order_id", "string"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,14 +342,19 @@ def remove_repeated_strings(documents: DataFrame, id_col: str = "doc_id", text_c
     anchors = (rows.filter(F.col("n_bytes") >= LENGTH).select(*text, "text")
                .mapInArrow(_anchors, "anchor long, text_key long, n_bytes long, twice boolean")
                .withColumn("shared", F.min("text_key").over(same_anchor) < F.max("text_key").over(same_anchor))
-               .filter("shared OR twice").groupBy(*text).agg(F.collect_set("anchor").alias("anchors")))
+               .withColumn("parts", F.ceil(F.count("*").over(same_anchor) / PART_TEXTS))
+              .filter("shared OR twice").groupBy(*text).agg(F.collect_set(F.struct("anchor", "parts")).alias("anchors")))
     stretches = (rows.join(firsts, text).filter(order_id <= F.col("first_id"))
                  .dropDuplicates(text).join(anchors, text)
                  .select(order_id.alias("order_id"), *text, "text", "anchors")
                  .mapInArrow(_stretches, "anchor long, order_id long, text_key long, n_bytes long, start long, "
-                                         "strings int, content binary"))
+                                         "strings int, content binary, in_parts boolean"))
+    # settled ranges have no string and are spread by their place; a string has at most one row per part
+    same_string = Window.partitionBy(F.coalesce("string", F.xxhash64(*text, "start")), F.isnull("string"))
+    place = F.struct("order_id", "start", "text_key")
     spans = (stretches.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_compare, "text_key long, n_bytes long, start long, end long")
+             .mapInArrow(_compare, "text_key long, n_bytes long, start long, end long, order_id long, string long")
+             .withColumn("earlier", F.min(place).over(same_string) < place).filter("string IS NULL OR earlier")
              .groupBy(*text).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     return (rows.join(firsts, text).join(spans, text, "left")
             .select("doc_id", "text", (order_id != F.col("first_id")).alias("is_copy"), "starts", "ends")

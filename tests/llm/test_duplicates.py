@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from aspectra.llm.decontamination import contamination
+from aspectra.llm import repeated_strings
 from aspectra.llm.near_duplicates import drop_near_duplicates, linked_pairs, near_duplicates
 from aspectra.llm.repeated_strings import remove_repeated_strings, suffix_array
 
@@ -76,6 +77,15 @@ def test_repeated_strings_match_a_set_of_all_strings(documents, rows):
         assert tuple(found[i])[1:] == (len(data), int(gone.sum()), runs, hashlib.sha256(rest).hexdigest(), rest), i
 
 
+def test_anchors_dealt_out_in_parts_remove_the_same_strings(spark, documents, monkeypatch):
+    passage = " ".join(f"shared{i}" for i in range(40))
+    table = documents.select("doc_id", "text").unionByName(
+        spark.createDataFrame([(1000 + i, f"{i * 7919} begins {passage} ends {i * 104729}") for i in range(60)], "doc_id long, text string"))
+    whole = sorted(map(str, remove_repeated_strings(table).collect()))
+    monkeypatch.setattr(repeated_strings, "PART_TEXTS", 4)
+    assert sorted(map(str, remove_repeated_strings(table).collect())) == whole
+
+
 def test_contamination_matches_a_search_for_every_window(spark, documents, rows):
     texts = dict(r for r in rows if r[0] is not None)
     items = [(1, " ".join(texts[5].split()[:16]).upper()), (2, " ".join(texts[45].split()[20:60])), (3, "one"), (4, ""),
