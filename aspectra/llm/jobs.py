@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectra.llm import (decontamination, license_scan, near_duplicates, page_text, personal_data, quality_model,
-                          quality_rules, repeated_strings, token_counts, word_codec)
+                          quality_rules, repeated_strings, secret_scan, token_counts, word_codec)
 from aspectra.sources.tables import table_path
 
 
@@ -83,3 +83,8 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal data in every document."""
     return personal_data.personal_data(_table(spark, tables_dir, "documents")).drop("found")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passwords, keys and tokens in every document."""
+    return secret_scan.scan_secrets(_table(spark, tables_dir, "documents")).drop("found")
