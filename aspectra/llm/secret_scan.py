@@ -114,13 +114,15 @@ def update_ledger(documents: DataFrame, ledger: str, id_col: str = "doc_id", tex
     seen = _entries(spark, ledger, "scanned", SCANNED).groupBy("blob").agg(F.collect_set("rule").alias("done"))
     blobs = texts.text_rows(documents, id_col, text_col).select(blob_name().alias("blob"), "text")
     todo = F.array_except(versions, F.coalesce("done", F.array().cast("array<string>")))
-    unseen = (blobs.join(seen, "blob", "left").withColumn("todo", todo).filter("size(todo) > 0")
-              .groupBy("blob").agg(F.first("text").alias("text"), F.first("todo").alias("todo")))
+
+    def unseen(distinct: DataFrame) -> DataFrame:
+        return distinct.join(seen, "blob", "left").withColumn("todo", todo).filter("size(todo) > 0").drop("done")
+
     run = uuid.uuid4().hex
-    scanned = unseen.select("blob", "text", "todo")
-    found = f"{ledger}/findings/run={run}"
-    find_secrets(scanned).write.parquet(found)
-    (blobs.select("blob").join(seen, "blob", "left").withColumn("rule", F.explode(todo)).select("blob", "rule").distinct()
+    # Copies are dropped before the join, so that they are dropped before the shuffle too.
+    find_secrets(unseen(blobs.groupBy("blob").agg(F.first("text").alias("text")))).write.parquet(
+        f"{ledger}/findings/run={run}")
+    (unseen(blobs.select("blob").distinct()).select("blob", F.explode("todo").alias("rule"))
      .write.parquet(f"{ledger}/scanned/run={run}"))
 
 
