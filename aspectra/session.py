@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -51,3 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path under the checkpoint root for one job's intermediate tables."""
     return "/".join([checkpoint_root(spark), "aspectra", *parts, uuid.uuid4().hex])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Cuts lineage like ``checkpoint()``, but the size estimates that Spark plans
+    joins with start again from the files.  After a checkpoint they go on
+    multiplying, which stalls the planner in loops of many joins.
+    """
+    path = scratch_path(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
