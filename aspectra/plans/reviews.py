@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aspectra.operators import relational as rel
 from aspectra.operators import sampling
+from aspectra.operators.boundaries import learn_abbreviations, sentence_starters, split_learned
 from aspectra.operators.sentences import explode_sentences, filter_min_words
 from aspectra.sources.tables import ensure_database, list_tables, read_table, save_table
 
@@ -71,6 +72,15 @@ def review_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("review_id", "business_id", "date", "sentence_pos", "sentence")
 
 
+def learned_sentence_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences of every review row, not cut after abbreviations that the reviews themselves teach."""
+    reviews = read_table(spark, tables_dir, "reviews").select("review_id", "business_id", "date", "text")
+    texts = reviews.where(F.col("text").isNotNull())
+    starters = sentence_starters(texts, "text")
+    abbreviations = learn_abbreviations(texts, "text", starters)
+    return split_learned(texts, "text", abbreviations, starters, ["review_id", "business_id", "date"])
+
+
 def usable_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentences of at least four words; positions keep their gaps."""
     return filter_min_words(review_sentences(spark, tables_dir), "sentence", count_col="n_words") \
