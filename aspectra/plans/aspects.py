@@ -19,6 +19,7 @@ from aspectra.functions.text import word_count
 from aspectra.operators import relational as rel
 from aspectra.operators.sentences import MIN_WORDS
 from aspectra.operators.ward import LOCAL_MAX, BLOCK_SIZE, run_key, ward_labels
+from aspectra.session import stored
 from aspectra.sources.tables import ensure_database, read_table, save_table
 
 FOOD_PROBE = "food"
@@ -83,10 +84,10 @@ def cluster_and_name(spark: SparkSession, tables_dir: str, points: DataFrame, gr
 
 
 def split_aspects_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every restaurant sentence point with its cluster, aspect and vector (checkpointed)."""
+    """Every restaurant sentence point with its cluster, aspect and vector (stored)."""
     points = restaurant_points(spark, tables_dir)
     out = cluster_and_name(spark, tables_dir, points, F.col("business_id"), "split_aspects")
-    return out.select(*OUTPUT_COLUMNS, "vector").checkpoint(eager=True)
+    return stored(out.select(*OUTPUT_COLUMNS, "vector"))
 
 
 def split_aspects(spark: SparkSession, tables_dir: str) -> DataFrame:

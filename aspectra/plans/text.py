@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aspectra.functions.hashing import in_holdout
+from aspectra.functions.text import is_alpha
 from aspectra.operators import phrases as ph
 from aspectra.operators import tokens as tk
+from aspectra.operators.context_tags import tag_by_context
 from aspectra.operators.embedding import DEFAULT_DIM, hash_embed
+from aspectra.operators.lemma_rules import learn_endings, lemmatize_by_ending
 from aspectra.operators.sentiment import score_text
 from aspectra.plans.reviews import NON_WS_RE2
 from aspectra.sources.tables import read_table, spread
@@ -92,6 +96,28 @@ def embed_sentences(spark: SparkSession, tables_dir: str, dim: int = DEFAULT_DIM
     return hash_embed(lemmas, "vec_id", "lemma", dim)
 
 
+def context_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token with the tag that fits its context: 'order' is a noun in 'took our order'."""
+    tagged = tag_by_context(_sentences(spark, tables_dir), "sentence", read_table(spark, tables_dir, "lexicon"))
+    pairs = F.arrays_zip(F.col("tokens").alias("token"), F.col("tags").alias("tag"))
+    return tagged.select("vec_id", F.posexplode(pairs).alias("token_pos", "pair")).select("vec_id", "token_pos", "pair.*")
+
+
+def unknown_word_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lemmas of review words that the lexicon lacks, and of a held-out fifth of its own words.
+
+    Endings are learned from the other lexicon words.
+    """
+    lexicon = read_table(spark, tables_dir, "lexicon")
+    held_out = is_alpha("word") & in_holdout("word")
+    endings = learn_endings(lexicon.where(~F.coalesce(held_out, F.lit(False)))).checkpoint()
+    tokens = (sentence_tokens(spark, tables_dir).select(F.lower("token").alias("word")).distinct().where(is_alpha("word"))
+              .join(lexicon.select(F.lower("word").alias("word")), "word", "left_anti"))
+    words = lexicon.where(held_out).select("word").distinct().withColumn("held_out", F.lit(True)).unionByName(
+        tokens.withColumn("held_out", F.lit(False)))
+    return lemmatize_by_ending(words, endings).select("word", "lemma", "held_out")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above; tables are views named after them.
 # ---------------------------------------------------------------------------

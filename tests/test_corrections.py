@@ -7,7 +7,7 @@ import numpy as np
 
 from aspectra.operators.ward import ward_local
 from aspectra.plans import feed
-from aspectra.plans.ratings import _review_stars
+from aspectra.plans.ratings import review_stars
 from aspectra.sources.tables import read_table, utc_date
 
 
@@ -37,7 +37,7 @@ def test_stars_come_from_the_first_version_only(spark, tmp_path):
             ("b", "2020-01-01", None)]
     table = spark.createDataFrame(rows, "review_id string, day string, stars double")
     table.selectExpr("review_id", "stars", "CAST(day AS TIMESTAMP_NTZ) AS date").write.parquet(f"{tmp_path}/reviews.parquet")
-    assert [tuple(r) for r in _review_stars(spark, str(tmp_path)).collect()] == [("b", 3.0)]
+    assert [tuple(r) for r in review_stars(spark, str(tmp_path)).collect()] == [("b", 3.0)]
 
 
 def test_upsert_follows_the_given_folder(spark, data_root):
