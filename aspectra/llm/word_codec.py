@@ -18,7 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aspectra.llm import texts
-from aspectra.llm.word_pieces import REMEMBERED, parts, vocabulary
+from aspectra.llm.word_pieces import parts, vocabulary
+
+#: What a Python worker may remember: bytes of encoded parts of text, and pairs of tokens.
+BYTES_REMEMBERED = 128 << 20
+PAIRS_REMEMBERED = 200_000
+#: What a remembered part takes besides its letters.
+ENTRY_BYTES = 400
 
 
 class TrieEncoder:
@@ -32,8 +38,23 @@ class TrieEncoder:
             if (a, b) not in self._ranks:
                 self._ranks[a, b] = rank
                 self._made.setdefault(merged, (a, b, rank))
-        self._longest = max(map(len, self.vocabulary.ids))
         self._apart: dict[tuple[int, int], bool] = {}
+        # How long tokens can be that end in given letters (three, or two if no longer token does), longest
+        # first; one table for tokens within a word and one for those that end it.
+        mark = self.vocabulary.end_mark
+        self._inner: dict[str, tuple[int, ...]] = {}
+        self._final: dict[str, tuple[int, ...]] = {} if mark else self._inner
+        lengths: dict[tuple[str, bool], set[int]] = {}
+        for token in self.vocabulary.ids:
+            final = bool(mark) and token.endswith(mark)
+            letters = token[:-len(mark)] if final else token
+            if len(letters) == 2:
+                (self._final if final else self._inner)[letters] = (2, 1)
+            elif len(letters) > 2:
+                lengths.setdefault((letters[-3:], final), set()).add(len(letters))
+        for (letters, final), found in lengths.items():
+            table = self._final if final else self._inner
+            table[letters] = (*sorted(found, reverse=True), *table.get(letters[1:], (1,)))
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the letters of both tokens ends in just these two.
@@ -60,23 +81,29 @@ class TrieEncoder:
             else:
                 limit = b[2] + 1
                 pair = (pair[0], b[0])
+        if len(self._apart) >= PAIRS_REMEMBERED:
+            self._apart.clear()
         self._apart[left, right] = apart
         return apart
 
     def _last(self, word: str, states: list[tuple[int, int] | None]) -> tuple[int, int]:
         """The last token of a word and where it starts; states of its prefixes are filled in on need."""
-        ids, longest = self.vocabulary.ids, self._longest
-        # prefixes still to be worked out, each needed by the one before it, and the start to go on from
-        waiting = [(len(word), max(0, len(word) - longest))]
+        ids, whole = self.vocabulary.ids, len(word)
+        # prefixes still to be worked out, each needed by the one before it, and the token length to go on from
+        waiting = [(whole, 0)]
         while True:
-            end, first = waiting.pop()
-            ending = self.vocabulary.end_mark if end == len(word) else ""
-            for start in range(first, end):
+            end, tried = waiting.pop()
+            ending, table = (self.vocabulary.end_mark, self._final) if end == whole else ("", self._inner)
+            lengths = (end > 2 and table.get(word[end - 3:end])) or (end > 1 and table.get(word[end - 2:end])) or (1,)
+            for at in range(tried, len(lengths)):
+                start = end - lengths[at]
+                if start < 0:
+                    continue
                 token = ids.get(word[start:end] + ending)
                 if token is None:
                     continue
                 if start and states[start] is None:
-                    waiting += (end, start), (start, max(0, start - longest))
+                    waiting += (end, at), (start, 0)
                     break
                 if not start or self._stay_apart(states[start][0], token):
                     if not waiting:
@@ -105,19 +132,42 @@ class TrieEncoder:
             before = word
 
 
+class _Memory:
+    """Ids and decoded text of the parts that a worker met lately.
+
+    Once the newer half is full it becomes the older one, whose parts move
+    back when they are met again.  So frequent parts stay and rare ones go.
+    """
+
+    def __init__(self) -> None:
+        self.ids, self.decoded, self.size = {}, {}, 0
+        self.older: tuple[dict[str, str], dict[str, str]] = {}, {}
+
+    def put(self, part: str, ids: str, decoded: str) -> None:
+        self.ids[part], self.decoded[part] = ids, decoded
+        self.size += len(part) + len(ids) + len(decoded) + ENTRY_BYTES
+
+    def missing(self, wanted: set[str]) -> list[str]:
+        """The parts that are not remembered; room is made for them first."""
+        if self.size > BYTES_REMEMBERED // 2:
+            self.older, self.ids, self.decoded, self.size = (self.ids, self.decoded), {}, {}, 0
+        wanted -= self.ids.keys()
+        ids, decoded = self.older
+        for part in wanted & ids.keys():
+            self.put(part, ids[part], decoded[part])
+        return list(wanted - ids.keys())
+
+
 @lru_cache(maxsize=2)
-def _worker_state(path: str) -> tuple[TrieEncoder, dict[str, str], dict[str, str]]:
-    return TrieEncoder(path), {}, {}
+def _worker_state(path: str) -> tuple[TrieEncoder, _Memory]:
+    return TrieEncoder(path), _Memory()
 
 
 def encode_texts(column: list[str], path: str) -> Iterator[tuple[int, str, str]]:
     """Per text: the number of tokens, their ids and the decoded text, both joined by blanks."""
-    encoder, ids, decoded = _worker_state(path)
-    if len(ids) > REMEMBERED:
-        ids.clear()
-        decoded.clear()
+    encoder, memory = _worker_state(path)
     cut = [parts(text) for text in column]
-    new = list(set().union(*cut) - ids.keys())
+    new = memory.missing(set().union(*cut))
     spelt = encoder.vocabulary.words(new)
     tokens = encoder.vocabulary.tokens
     encoded: dict[str | int, tuple[str, str]] = {
@@ -126,10 +176,10 @@ def encode_texts(column: list[str], path: str) -> Iterator[tuple[int, str, str]]
         encoded[word] = " ".join(map(str, found)), " ".join([tokens[i] for i in found])
     for part, words in zip(new, spelt, strict=True):
         if len(words) == 1:
-            ids[part], decoded[part] = encoded[words[0]]
+            memory.put(part, *encoded[words[0]])
         else:
-            ids[part] = " ".join([encoded[w][0] for w in words])
-            decoded[part] = " ".join([encoded[w][1] for w in words])
+            memory.put(part, " ".join([encoded[w][0] for w in words]), " ".join([encoded[w][1] for w in words]))
+    ids, decoded = memory.ids, memory.decoded
     for pieces in cut:
         joined = " ".join(map(ids.__getitem__, pieces))
         yield joined.count(" ") + 1 if pieces else 0, joined, " ".join(map(decoded.__getitem__, pieces))

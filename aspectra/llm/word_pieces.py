@@ -33,7 +33,8 @@ class Vocabulary:
         self.merges = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in merges]
         self.added: dict[str, int] = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.tokens: dict[int, str] = {i: t for t, i in [*self.ids.items(), *self.added.items()]}
-        self._normalize = Tokenizer.from_file(path).normalizer.normalize_str
+        rules = {**model, "model": {**model["model"], "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self._normalize = Tokenizer.from_str(json.dumps(rules)).normalizer.normalize_str
         splits = [p["pattern"]["Regex"] for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         self._find = regex.compile(splits[0]).findall
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added))) + ")")
