@@ -202,7 +202,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, that :func:`near_duplicates` keeps; repeated rows stay once."""
+    kept_id = texts.unused_name(documents, "kept_id")
     kept = (near_duplicates(documents, id_col, text_col, shingle_words, percent)
-            .filter("kept").select(F.col("doc_id").alias("kept_id")).distinct())
-    return (documents.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
+            .filter("kept").select(F.col("doc_id").alias(kept_id)).distinct())
+    return (documents.join(kept, F.col(id_col).eqNullSafe(F.col(kept_id)), "left_semi")
             .dropDuplicates([id_col, text_col]))

@@ -1,7 +1,7 @@
 """Personal data in text: fixed patterns, and identifiers found by their context.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-They also serve as seeds: the labels and phrases that stand before them
+They also serve as seeds, as do strings that look like keys or tokens: the labels and phrases that stand before them
 ("contact:", "call me at") form a graph with all identifier-like strings they introduce.  Trust flows through the graph a
 few rounds, and a context that mostly introduces trusted strings marks the
 others too.  Everything is DataFrame work: no Python runs on the executors.
@@ -28,6 +28,9 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){12}"
 #: Strings of at least six characters with three digits, between blanks.
 IDENTIFIER = r"(?<![^\s])(?=[^\s]{6,80}(?![^\s]))[^\s0-9]*+[0-9](?:[^\s0-9]*+[0-9]){2}[^\s]*+"
 
+#: Those that look like keys or tokens are seeds too: long, without blanks, letters and digits mixed.
+KEY_LIKE = r"^[^A-Za-z0-9]?(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=.-]{20,}[^A-Za-z0-9]?$"
+
 #: What can introduce one: a word with a colon, an equals sign or the like after it.
 LABEL = r"([\p{L}\p{N}_-]+\s*[:=#])\s*$"
 #: Or the last two or three words without punctuation.
@@ -42,20 +45,26 @@ def matches(text: str, pattern: str, hint: str) -> Column:
     """All matches with their code point offsets, and the text before each (up to 60 characters).
 
     The pieces between matches and the matches alternate, so lengths add up to offsets.
+    They are added up in runs of 256, as growing one long array would copy it for every match.
     """
-    quoted = pattern.replace("\\", "\\\\")
+    pattern, hint = (part.replace("\\", "\\\\") for part in (pattern, hint))
+    kind = "ARRAY<STRUCT<start: INT, end: INT, value: STRING, before: STRING>>"
+    size = "char_length(x['0']) + coalesce(char_length(x['1']), 0)"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE '{hint.replace(chr(92), chr(92) * 2)}' THEN
-        aggregate(
-            arrays_zip(split({text}, '{quoted}', -1), regexp_extract_all({text}, '{quoted}', 0)),
-            named_struct('at', 0, 'found', CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, value: STRING, before: STRING>>)),
-            (a, x) -> named_struct(
-                'at', a.at + char_length(x['0']) + coalesce(char_length(x['1']), 0),
-                'found', CASE WHEN x['1'] IS NULL THEN a.found ELSE array_append(a.found, named_struct(
-                    'start', a.at + char_length(x['0']), 'end', a.at + char_length(x['0']) + char_length(x['1']),
-                    'value', x['1'], 'before', right(x['0'], 60))) END),
-            a -> a.found)
-        ELSE CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, value: STRING, before: STRING>>) END""")
+        CASE WHEN {text} RLIKE '{hint}' THEN
+        transform(array(arrays_zip(split({text}, '{pattern}', -1), regexp_extract_all({text}, '{pattern}', 0))), pieces ->
+        transform(array(transform(sequence(0, (size(pieces) - 1) DIV 256), i -> slice(pieces, int(i * 256 + 1), 256))), runs ->
+        flatten(zip_with(runs,
+            aggregate(runs, named_struct('at', 0, 'starts', CAST(array() AS ARRAY<INT>)),
+                (a, run) -> named_struct('at', a.at + aggregate(run, 0, (n, x) -> n + {size}), 'starts', array_append(a.starts, a.at)),
+                a -> a.starts),
+            (run, first) -> aggregate(run, named_struct('at', first, 'found', CAST(array() AS {kind})),
+                (a, x) -> named_struct('at', a.at + {size},
+                    'found', CASE WHEN x['1'] IS NULL THEN a.found ELSE array_append(a.found, named_struct(
+                        'start', a.at + char_length(x['0']), 'end', a.at + char_length(x['0']) + char_length(x['1']),
+                        'value', x['1'], 'before', right(x['0'], 60))) END),
+                a -> a.found))))[0])[0]
+        ELSE CAST(array() AS {kind}) END""")
 
 
 _DIGITS = "regexp_replace(x.value, '[^0-9]', '')"
@@ -115,13 +124,13 @@ def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     overlap = " OR ".join(f"exists({k}, x -> x.start < m.end AND m.start < x.end)" for k in KINDS)
     label, phrase = (F.regexp_extract("m.before", pattern, 1) for pattern in (LABEL, PHRASE))
     mentions = (scanned.select("row_key", F.explode(F.expr(f"""concat(
-                    transform(concat({', '.join(KINDS)}), m -> struct(m, true AS seed)),
-                    transform(filter(identifiers, m -> NOT ({overlap})), m -> struct(m, false AS seed)))""")).alias("mention"))
+                    transform(concat({', '.join(KINDS)}), m -> struct(m, true AS seed, true AS base)),
+                    transform(filter(identifiers, m -> NOT ({overlap})), m -> struct(m, m.value RLIKE '{KEY_LIKE}' AS seed, false AS base)))""")).alias("mention"))
                 .select("row_key", "mention.*")
-                .select("row_key", "m.start", "m.end", "m.value", "seed",
+                .select("row_key", "m.start", "m.end", "m.value", "seed", "base",
                         F.regexp_replace(F.lower(F.when(label != "", label).otherwise(phrase)), r"\s+", " ").alias("context"))
                 .filter("context != ''"))
-    found = (mentions.filter("NOT seed").join(trusted_contexts(mentions), "context")
+    found = (mentions.filter("NOT base").join(trusted_contexts(mentions), "context")
              .groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("id")))
     result = scanned.join(found, "row_key", "left").withColumn(
         "id", F.coalesce("id", F.array().cast("array<struct<start:int,end:int>>")))
@@ -140,15 +149,16 @@ def mask_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     Overlapping spans become one mask, named for the first.  All other columns
     stay as they are, and so do texts without personal data.
     """
+    key_name, spans_name = (texts.unused_name(documents, name) for name in ("masked_key", "masked_spans"))
     found = (personal_data(documents, id_col, text_col, keyed=True).filter("size(found) > 0")
              .select("row_key", "found").dropDuplicates(["row_key"])
-             .select(F.col("row_key").alias("masked_key"), F.col("found").alias("masked_spans")))
+             .select(F.col("row_key").alias(key_name), F.col("found").alias(spans_name)))
     masked = F.expr(f"""
-        aggregate(masked_spans, named_struct('at', 0, 'text', ''),
+        aggregate(`{spans_name}`, named_struct('at', 0, 'text', ''),
             (a, x) -> named_struct('at', greatest(a.at, x.end), 'text', CASE WHEN x.start < a.at THEN a.text
                 ELSE concat(a.text, substr(`{text_col}`, a.at + 1, x.start - a.at), '<', x.kind, '>') END),
             a -> concat(a.text, substr(`{text_col}`, a.at + 1)))""")
     key = F.xxhash64(id_col, F.coalesce(F.col(text_col), F.lit("")))
-    return (documents.join(found, key == F.col("masked_key"), "left")
-            .withColumn(text_col, F.when(F.col("masked_key").isNull(), F.col(text_col)).otherwise(masked))
-            .drop("masked_key", "masked_spans"))
+    return (documents.join(found, key == F.col(key_name), "left")
+            .withColumn(text_col, F.when(F.col(key_name).isNull(), F.col(text_col)).otherwise(masked))
+            .drop(key_name, spans_name))

@@ -43,6 +43,14 @@ def text_rows(documents: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``frame`` has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def byte_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows in them."""
     column = column.cast(pa.binary()).cast(pa.large_binary())
