@@ -59,11 +59,12 @@ def restaurant_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_and_name(spark: SparkSession, tables_dir: str, points: DataFrame, group: Column,
                      name: str, k: int = 2, local_max: int = LOCAL_MAX,
-                     block_size: int = BLOCK_SIZE) -> DataFrame:
+                     block_size: int = BLOCK_SIZE, probe: Column | None = None) -> DataFrame:
     """Ward-cluster the points of each group in two and name the clusters.
 
     ``aspect`` is 'food' for the cluster whose mean is nearest the food probe
-    (ties to cluster 0) and 'service' for the other.  Returns the point
+    (ties to cluster 0) and 'service' for the other.  ``probe`` is a vector of
+    the points' own encoder; without one, the term vector of 'food' is used.  Returns the point
     columns plus ``grp``, ``cluster`` and ``aspect``.
     """
     points = points.withColumn("grp", group.cast("string")).checkpoint(eager=True)
@@ -72,7 +73,7 @@ def cluster_and_name(spark: SparkSession, tables_dir: str, points: DataFrame, gr
                          k, key, local_max, block_size)
     labelled = points.join(labels.withColumnRenamed("id", "vec_id"), ["grp", "vec_id"])
     cents = group_mean_vectors(labelled, ["grp", "cluster"], "vector", "centroid", None)
-    food = term_vector(spark, tables_dir, FOOD_PROBE)
+    food = term_vector(spark, tables_dir, FOOD_PROBE) if probe is None else probe
     # Scalar subqueries cannot sit inside lambdas: attach the probe as a column first.
     dist = cents.withColumn("__food", food).select("grp", "cluster", V.distance("centroid", "__food").alias("d"))
     food_cluster = dist.groupBy("grp").agg(F.min(F.struct("d", "cluster")).alias("best")) \
