@@ -78,7 +78,7 @@ def test_split_aspects_matches_greedy_per_business(spark, sf001):
         assert g.loc[g.vec_id.idxmin(), "cluster"] == 0
 
 
-@pytest.mark.parametrize("local_max", [200_000, 0])
+@pytest.mark.parametrize("local_max", [100, 10, 0])
 def test_kmeans_laws(spark, local_max):
     rng = np.random.default_rng(0)
     a = rng.normal(0, 1, (40, 3))
