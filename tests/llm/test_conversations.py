@@ -77,6 +77,13 @@ def test_long_conversation_spans_batches(spark):
     assert got[2][6] == "KK"
 
 
+def test_repeats_of_one_turn_follow_it(spark):
+    turns = [(0, "user", "Hello."), (0, "user", "Hello."), (1, "assistant", "Hi"), (1, "assistant", "Hi"),
+             (1, "assistant", "Hi")]
+    got = report(spark, {1: turns})
+    assert got == {1: brute_force(turns)} and got[1][6] == "KDKDD"
+
+
 def test_odd_rows(spark):
     rows = [(None, 0, "user", "Hello.", "x", 1), (None, 1, "assistant", "Hi.", "x", 1), (7, 0, None, None, "x", 1),
             (8, None, None, "Hello.", "x", 1), (8, None, None, "Hello.", "x", 1)]
