@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import tracemalloc
 
 import numpy as np
 
@@ -47,3 +48,12 @@ def test_upsert_follows_the_given_folder(spark, data_root):
     ids = {r.review_id for r in read_table(spark, large, "reviews").select("review_id").distinct().collect()}
     assert ids <= {r[0] for r in merged}
     assert merged == {tuple(r) for r in feed.upsert_review_feed(spark, large).collect()}
+
+
+def test_ward_tree_needs_no_cost_matrix():
+    points = np.random.default_rng(2).normal(size=(3000, 8))
+    tracemalloc.start()
+    merges = ward_local(np.arange(3000), np.ones(3000), points)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(merges) == 2999 and peak < 3000 * 3000 * 4
