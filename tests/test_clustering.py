@@ -131,6 +131,20 @@ def test_stopped_run_resumes_to_the_same_tree(spark):
     assert a == b and len(a) == 119
 
 
+def test_rounds_carry_only_groups_that_are_still_large(spark):
+    from aspectra.session import checkpoint_root
+
+    rng = np.random.default_rng(4)
+    rows = [("large" if i < 90 else "small", i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(100, 4)))]
+    pts = spark.createDataFrame(rows, "grp string, id long, v array<double>")
+    key = run_key("test-carried")
+    tree = ward_merges(pts, key, local_max=20, block_size=16)
+    assert {r.grp: r["count"] for r in tree.groupBy("grp").count().collect()} == {"large": 89, "small": 9}
+    rounds = spark.read.parquet(f"{checkpoint_root(spark)}/aspectra/ward/{key}-k2/rounds")
+    assert {r["round"] for r in rounds.where("grp = 'small'").select("round").collect()} == {0}
+    assert rounds.where("grp = 'large' and round > 0").count() > 0
+
+
 @pytest.mark.parametrize("method", ["single", "complete", "average"])
 def test_linkages_equal_one_pair_at_a_time(method):
     from ward_naive import greedy_linkage
