@@ -145,6 +145,29 @@ def test_rounds_carry_only_groups_that_are_still_large(spark):
     assert rounds.where("grp = 'large' and round > 0").count() > 0
 
 
+def test_listed_pairs_give_the_greedy_tree(monkeypatch):
+    from aspectra.operators import ward
+
+    monkeypatch.setattr(ward, "DENSE_MAX", 10)
+    rng = np.random.default_rng(5)
+    for x in (rng.normal(size=(300, 4)), np.unique(rng.integers(0, 6, size=(300, 3)), axis=0).astype(float)):
+        ids = rng.permutation(len(x)) + 1000
+        mine = {(a, b, n): h for a, b, n, h in ward_local(ids, np.ones(len(x)), x)}
+        ref = {(a, b, n): h for a, b, n, h in greedy_ward(ids, list(x))}
+        assert set(mine) == set(ref)
+        assert max(abs(mine[m] - ref[m]) for m in ref) < 1e-9
+
+
+def test_group_of_tens_of_thousands_needs_no_rounds(spark):
+    from aspectra.session import checkpoint_root
+
+    pts = spark.range(20_000).select(F.lit("g").alias("grp"), "id", F.array(F.rand(1), F.rand(2), F.rand(3)).alias("v"))
+    key = run_key("test-one-task")
+    assert ward_merges(pts.checkpoint(), key).count() == 19_999
+    rounds = spark.read.parquet(f"{checkpoint_root(spark)}/aspectra/ward/{key}-k2/rounds")
+    assert rounds.agg(F.max("round")).head()[0] == 0
+
+
 @pytest.mark.parametrize("method", ["single", "complete", "average"])
 def test_linkages_equal_one_pair_at_a_time(method):
     from ward_naive import greedy_linkage
