@@ -188,3 +188,47 @@ def test_linkages_equal_one_pair_at_a_time(method):
 def test_cut_undoes_the_highest_merges():
     merges = [(0, 1, 2, 5.0), (2, 3, 2, 1.0), (0, 2, 4, 6.0)]
     assert lk.cut_last(np.arange(4), merges, 3) == {0: 0, 1: 1, 2: 2, 3: 2}
+
+
+def test_a_round_makes_all_merges_below_its_limit(spark):
+    """Large groups shrink by several levels of their tree in one round, not by one."""
+    from aspectra.session import checkpoint_root
+
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(600, 4))
+    rows = [("g", i, [float(c) for c in v]) for i, v in enumerate(x)]
+    pts = spark.createDataFrame(rows, "grp string, id long, v array<double>")
+    key = run_key("test-levels")
+    tree = ward_merges(pts, key, local_max=100, block_size=64)
+    assert {(r.left_id, r.right_id, r.size) for r in tree.collect()} == {m[:3] for m in greedy_ward(range(600), list(x))}
+    rounds = spark.read.parquet(f"{checkpoint_root(spark)}/aspectra/ward/{key}-k2/rounds")
+    first = rounds.where("round = 1 and right_id is not null")
+    assert first.count() > first.select("cid").distinct().count()
+
+
+def test_groups_too_large_for_a_list_merge_their_nearest(spark, monkeypatch):
+    from aspectra.operators import ward
+
+    monkeypatch.setattr(ward, "LISTED_MAX", 100)
+    x = np.random.default_rng(7).normal(size=(240, 4))
+    rows = [("huge" if i < 160 else "large", i, [float(c) for c in v]) for i, v in enumerate(x)]
+    pts = spark.createDataFrame(rows, "grp string, id long, v array<double>")
+    tree = ward_merges(pts, run_key("test-unlisted"), local_max=60, block_size=32)
+    want = greedy_ward(range(160), list(x[:160])) + greedy_ward(range(160, 240), list(x[160:]))
+    assert {(r.left_id, r.right_id, r.size) for r in tree.collect()} == {m[:3] for m in want}
+
+
+def test_tiles_that_are_passed_over_hold_no_near_pair(monkeypatch):
+    from aspectra.operators import ward
+
+    monkeypatch.setattr(ward, "TILE", 16)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(500, 5)) * 0.1 + rng.normal(size=(9, 5))[rng.integers(0, 9, 500)]
+    a, b = (ward._Clusters(np.arange(250), rng.integers(1, 9, 250).astype(float), part) for part in (x[:250], x[250:]))
+    for left, right in ((a, a), (a, b)):
+        i, j = (m.ravel() for m in np.indices((250, 250)))
+        i, j = (i[i < j], j[i < j]) if left is right else (i, j)
+        cost = ward._exact_cost(left.cents[i], left.ns[i], right.cents[j], right.ns[j])
+        limit = float(np.quantile(cost, 0.05))
+        own, other, found = ward._near_pairs(left, right, limit)
+        assert set(zip(own, other, found)) == set(zip(i[cost < limit], j[cost < limit], cost[cost < limit]))
